@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.ordering import global_top, ranked_top
-from wordloom.functions.text import split_lines
+from wordloom.functions.text import LINE_BREAK_PATTERN, split_lines
 from wordloom.operators import counting, search as search_ops, sketches, weighting
+from wordloom.plans import sql_parts
 from wordloom.operators.tokenize import tokenize_text
 from wordloom.session import new_work_dir
 from wordloom.sources import corpus, textfiles
@@ -212,3 +213,78 @@ def scores_export(spark: SparkSession, folder: str, out: str | None = None) -> D
     scores = search_one_shot(spark, folder)
     textfiles.write_scores_text(spark, scores, out)
     return textfiles.read_scores_text(spark, out)
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements stating what the jobs above return, over a view named
+# ``documents``; tests compare the jobs with them.
+# --------------------------------------------------------------------------
+
+_COUNTS = ",\n".join(
+    [
+        sql_parts.DOCUMENT_LINES,
+        sql_parts.TOKENS,
+        "counts AS (SELECT term, doc, count(*) AS tf FROM tokens GROUP BY term, doc)",
+        "n AS (SELECT count(*) AS n_docs FROM documents)",
+        "dfs AS (SELECT term, count(*) AS df FROM counts GROUP BY term)",
+        "idx AS (SELECT c.term, c.doc, (1 + log10(c.tf)) * log10(1 + n.n_docs // d.df) AS tfidf "
+        "FROM counts c JOIN dfs d USING (term), n)",
+        "idx_real AS (SELECT c.term, c.doc, (1 + log10(c.tf)) * log10(1 + n.n_docs / d.df) AS tfidf "
+        "FROM counts c JOIN dfs d USING (term), n)",
+    ]
+)
+
+TABLE_LINES_SQL = f"""
+SELECT doc_id AS doc, CAST(generate_subscripts(arr, 1) AS BIGINT) AS line_no, unnest(arr) AS line
+FROM (SELECT doc_id, regexp_split_to_array(text, '{LINE_BREAK_PATTERN}') AS arr
+      FROM documents WHERE text IS NOT NULL)
+"""
+TERM_COUNTS_SQL = f"WITH {_COUNTS} SELECT term, doc, tf FROM counts"
+TERM_WEIGHTS_SQL = f"WITH {_COUNTS} SELECT term, doc, 1 + log10(tf) AS wf FROM counts"
+DOCUMENT_FREQUENCY_SQL = f"WITH {_COUNTS} SELECT term, df FROM dfs"
+CORPUS_SIZE_SQL = "SELECT count(*) AS n_docs FROM documents"
+IDF_FLOOR_SQL = f"WITH {_COUNTS} SELECT term, df, log10(1 + n_docs // df) AS idf FROM dfs, n"
+IDF_REAL_SQL = f"WITH {_COUNTS} SELECT term, df, log10(1 + n_docs / df) AS idf FROM dfs, n"
+TFIDF_FLOOR_SQL = f"WITH {_COUNTS} SELECT term, doc, tfidf FROM idx"
+TFIDF_REAL_SQL = f"WITH {_COUNTS} SELECT term, doc, tfidf FROM idx_real"
+IDF_GAP_SQL = f"""
+WITH {_COUNTS}
+SELECT term, df, log10(1 + n_docs // df) AS idf_floor, log10(1 + n_docs / df) AS idf_real,
+       log10(1 + n_docs / df) - log10(1 + n_docs // df) AS gap
+FROM dfs, n WHERE n_docs % df <> 0
+"""
+SEARCH_FLOOR_SQL = f"""
+WITH {_COUNTS}, {sql_parts.query_pieces(DEFAULT_QUERY)}
+SELECT doc, sum(tfidf) AS score FROM idx JOIN pieces USING (term) GROUP BY doc
+"""
+SEARCH_REAL_SQL = f"""
+WITH {_COUNTS}, {sql_parts.query_pieces(DEFAULT_QUERY)}
+SELECT doc, sum(tfidf) AS score FROM idx_real JOIN pieces USING (term) GROUP BY doc
+"""
+CORPUS_TOTALS_SQL = f"""
+WITH {_COUNTS}
+SELECT (SELECT count(*) FROM documents) AS n_docs, (SELECT count(*) FROM lines) AS n_lines,
+       (SELECT count(*) FROM tokens) AS n_tokens, (SELECT count(*) FROM dfs) AS n_terms,
+       (SELECT count(*) FROM counts) AS n_index_rows, (SELECT max(df) FROM dfs) AS max_df
+"""
+TOP_TERMS_SQL = f"""
+WITH {_COUNTS}
+SELECT CAST(row_number() OVER (ORDER BY df DESC, term) AS INTEGER) AS rank, term, df
+FROM dfs ORDER BY df DESC, term LIMIT 100
+"""
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH {_COUNTS}
+SELECT doc, rank, term, tfidf FROM (
+  SELECT doc, CAST(row_number() OVER (PARTITION BY doc ORDER BY round(tfidf, 11 - CAST(floor(log10(abs(tfidf))) AS INTEGER)) DESC, term) AS INTEGER) AS rank,
+         term, tfidf FROM idx) WHERE rank <= 10
+"""
+COUNT_LINES_SQL = f"""
+WITH {_COUNTS}
+SELECT row_number() OVER (ORDER BY term || '#####' || CAST(doc AS VARCHAR)) AS seq,
+       term || '#####' || CAST(doc AS VARCHAR) || chr(9) || CAST(tf AS VARCHAR) AS line
+FROM counts
+"""
+SCORE_LINES_SQL = f"""
+WITH s AS ({SEARCH_FLOOR_SQL})
+SELECT row_number() OVER (ORDER BY CAST(doc AS VARCHAR)) AS seq, CAST(doc AS VARCHAR) AS doc, score FROM s
+"""
