@@ -8,6 +8,7 @@ whatever position columns the source has.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,10 +172,15 @@ def text_file_corpus(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 
 def text_file_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Distinct visible base names of the files under ``paths``, empty files
-    included: ``(doc)``. Listing goes through the same file index as the reader."""
+    included: ``(doc)``.
+
+    Empty files produce no line, so the names come from the reader's file
+    listing, which Spark builds on the driver anyway when it plans the scan.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = spark.read.format("binaryFile").load(paths)
-    return files.select(_decoded_file_name().alias("doc")).distinct()
+    listed = spark.read.text(paths).inputFiles()
+    names = sorted({unquote(f.rstrip("/").rsplit("/", 1)[-1]) for f in listed})
+    return spark.createDataFrame([(n,) for n in names], "doc string")
 
 
 def text_file_size(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
