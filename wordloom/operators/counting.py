@@ -30,13 +30,17 @@ def term_frequency(counts: DataFrame) -> DataFrame:
     return counts.select("term", "doc", log_weight(F.col("tf")).alias("wf"))
 
 
-def document_frequency(matrix: DataFrame) -> DataFrame:
+def document_frequency(matrix: DataFrame, value_col: str | None = None) -> DataFrame:
     """Documents containing each term: ``(term, df)``.
 
     ``matrix`` holds one row per (term, doc) pair (counts or weights), so a
-    plain row count per term is the number of distinct documents.
+    row count per term is the number of distinct documents. Counting the
+    value column (never null) instead of rows keeps the value in the plan, so
+    when the same matrix also feeds the weighting, both uses share one shuffle
+    of the term counts instead of tokenizing the corpus twice.
     """
-    return matrix.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    counted = F.count(value_col) if value_col else F.count(F.lit(1))
+    return matrix.groupBy("term").agg(counted.alias("df"))
 
 
 def table_size(docs: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def index_from_weights(
 ) -> DataFrame:
     """TF-IDF index from a weight matrix ``(term, doc, wf)`` whose rows are
     the postings: df is the number of rows of a term."""
-    return tfidf(weights, idf(document_frequency(weights), n_docs, division))
+    return tfidf(weights, idf(document_frequency(weights, "wf"), n_docs, division))
 
 
 def index_from_counts(

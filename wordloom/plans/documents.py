@@ -25,7 +25,7 @@ DEFAULT_QUERY = ["The", "des", "que", "the", "zzzznone"]
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus.read_table(spark, folder, "documents").select("doc_id", "text")
+    return corpus.spread(corpus.read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def _counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the engine relies on: adaptive execution to size shuffles and split
-# skewed join partitions at run time, UTC timestamps, and no web UI.
+# skewed join partitions at run time, UTC timestamps, and no web UI. Joins are
+# broadcast only on sizes measured at run time: plan-time estimates of
+# generated token tables are far too small, so the static threshold is off.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -26,6 +26,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow input over the cluster before heavy per-row work.
+
+    A small table with long texts may be one Parquet row group and thus one
+    task, leaving tokenizing to a single core. When the scan has fewer
+    partitions than twice the default parallelism, rows are dealt round-robin
+    over that many partitions. Large inputs already have many more splits than
+    cores and pass through without a shuffle.
+    """
+    target = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 # --------------------------------------------------------------------------
 # Table corpus: one row per document with a text column.
 # --------------------------------------------------------------------------
