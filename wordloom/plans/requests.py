@@ -105,6 +105,27 @@ def _export_indexes_for(spark: SparkSession, folder: str, wanted: DataFrame) ->
     ).join(wanted, ["index_key", "term"], "left_semi")
 
 
+def searchable_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every index a request may name, as one table
+    ``(index_key, term, doc, value)``: the live index of the file corpus and
+    the good records of every export of kind ``index``."""
+    live = file_plans.live_index(spark, folder).select(
+        F.lit(LIVE).alias("index_key"), "term", "doc", F.col("tfidf").alias("value")
+    )
+    names = (
+        export_plans.catalog_table(spark, folder)
+        .filter(F.col("kind") == "index")
+        .select("export_name")
+    )
+    records = export_plans.exports_table(spark, folder).join(
+        F.broadcast(names), "export_name", "left_semi"
+    )
+    stored = parse_records(records).filter(F.col("status") == "ok")
+    return live.unionByName(
+        stored.select(F.col("export_name").alias("index_key"), "term", "doc", "value")
+    )
+
+
 def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged request: ``(request_id, doc, score)`` with the sum of
     the named index's values over the request's pieces, repeats counted."""
