@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 # Separator between term and document inside the key of a stored record.
 KEY_DELIMITER = "#####"
 
-# Key and value around the last tab; term and document around the last delimiter.
-_KEY_VALUE = r"(?s)\A(.*)\t([^\t]*)\z"
-_TERM_DOC = r"(?s)\A(.*)#####(.*)\z"
-
 STATUSES = ("ok", "no_tab", "no_delimiter", "bad_value")
 
 
 def record_fields(record: Column) -> dict[str, Column]:
     """Columns ``status``, ``term``, ``doc`` and ``value`` parsed from ``record``;
-    the last three are null unless the status is ``ok``."""
-    key = F.regexp_extract(record, _KEY_VALUE, 1)
-    value_text = F.regexp_extract(record, _KEY_VALUE, 2)
+    the last three are null unless the status is ``ok``.
+
+    Plain string functions find the last tab and the last delimiter
+    (``substring_index`` with a negative count searches from the right), so
+    parsing stays in generated code without regular expressions.
+    """
+    value_text = F.substring_index(record, "\t", -1)
+    key = record.substr(F.lit(1), F.length(record) - F.length(value_text) - 1)
+    doc = F.substring_index(key, KEY_DELIMITER, -1)
+    term = key.substr(F.lit(1), F.length(key) - F.length(doc) - len(KEY_DELIMITER))
     number = value_text.try_cast("double")
     status = (
         F.when(~record.contains("\t"), "no_tab")
@@ -41,8 +44,8 @@ def record_fields(record: Column) -> dict[str, Column]:
     ok = status == "ok"
     return {
         "status": status,
-        "term": F.when(ok, F.regexp_extract(key, _TERM_DOC, 1)),
-        "doc": F.when(ok, F.regexp_extract(key, _TERM_DOC, 2)),
+        "term": F.when(ok, term),
+        "doc": F.when(ok, doc),
         "value": F.when(ok, number),
     }
 

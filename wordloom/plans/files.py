@@ -35,9 +35,31 @@ def scan(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.listing_corpus(files_table(spark, folder), lines_table(spark, folder))
 
 
+def listing_counts(
+    files: DataFrame, lines: DataFrame, folders=corpus.CORPUS_FOLDERS
+) -> DataFrame:
+    """Term counts ``(term, doc, tf)`` of the documents of a folder listing.
+
+    Lines are tokenized where they were read and counted per file with
+    map-side combining, so only partial counts are shuffled, never line text.
+    Document names are attached to those per-file counts (one row per term
+    and file), which also drops files the scan does not read; files sharing a
+    base name are then summed into one document.
+    """
+    entries = corpus.listing_entries(files, folders).select("file_id", "doc")
+    per_file = counting.doc_word_count(
+        tokenize_lines(corpus.listing_file_lines(lines), doc_col="file_id")
+    ).withColumnRenamed("doc", "file_id")
+    return (
+        per_file.join(entries, "file_id")
+        .groupBy("term", "doc")
+        .agg(F.sum("tf").cast("bigint").alias("tf"))
+    )
+
+
 def counts(spark: SparkSession, folder: str) -> DataFrame:
     """Term counts ``(term, doc, tf)`` of the file corpus."""
-    return counting.doc_word_count(tokenize_lines(scan(spark, folder)))
+    return listing_counts(files_table(spark, folder), lines_table(spark, folder))
 
 
 def n_docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,11 +111,17 @@ def doc_stats(spark: SparkSession, folder: str) -> DataFrame:
     combine map-side, so one huge document costs one partial row per task.
     """
     files = files_table(spark, folder)
-    entries = corpus.listing_entries(files)
+    entries = corpus.listing_entries(files).select("file_id", "doc")
     docs = entries.groupBy("doc").agg(F.count(F.lit(1)).alias("n_files"))
-    lines = scan(spark, folder)
-    line_stats = lines.groupBy("doc").agg(F.count(F.lit(1)).alias("n_lines"))
-    term_stats = counting.doc_word_count(tokenize_lines(lines)).groupBy("doc").agg(
+    file_lines = corpus.listing_file_lines(lines_table(spark, folder))
+    line_stats = (
+        file_lines.groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(entries, "file_id")
+        .groupBy("doc")
+        .agg(F.sum("n").alias("n_lines"))
+    )
+    term_stats = counts(spark, folder).groupBy("doc").agg(
         F.sum("tf").alias("n_tokens"),
         F.count(F.lit(1)).alias("n_terms"),
         F.max("tf").alias("max_tf"),

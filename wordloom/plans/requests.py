@@ -16,7 +16,6 @@ from wordloom.functions.ordering import ranked_top
 from wordloom.functions.query import pieces_column
 from wordloom.functions.records import parse_records
 from wordloom.operators import counting, weighting
-from wordloom.operators.tokenize import tokenize as tokenize_lines
 from wordloom.plans import exports as export_plans, files as file_plans, sql_parts
 from wordloom.sources import corpus
 
@@ -28,8 +27,11 @@ def requests_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id; a request logged twice is an identical copy."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request id. A request logged twice is an identical copy, so
+    a whole-row ``distinct`` suffices; unlike keeping the first row per id it
+    is deterministic, which lets plans that read the log several times share
+    one shuffle."""
+    return requests.distinct()
 
 
 def with_index_key(requests: DataFrame) -> DataFrame:
@@ -79,11 +81,11 @@ def searchable_indexes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _live_index_for(spark: SparkSession, folder: str, wanted_terms: DataFrame) -> DataFrame:
-    """Live index rows of the requested terms only. df and tf of a term do not
-    depend on other terms, so dropping the other tokens right after the
-    tokenizer is exact and keeps them out of every shuffle."""
-    tokens = tokenize_lines(file_plans.scan(spark, folder)).join(wanted_terms, "term", "left_semi")
-    counts = counting.doc_word_count(tokens)
+    """Live index rows of the requested terms only. tf and df of a term do not
+    depend on other terms, so keeping only requested terms right after the
+    (map-side combined) counting is exact; the semi-join on term shuffles the
+    counts by term, which is the partitioning the weighting join needs too."""
+    counts = file_plans.counts(spark, folder).join(wanted_terms, "term", "left_semi")
     index = weighting.index_from_counts(counts, file_plans.n_docs(spark, folder))
     return index.select(F.lit(LIVE).alias("index_key"), "term", "doc", F.col("tfidf").alias("value"))
 

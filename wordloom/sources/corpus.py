@@ -118,6 +118,26 @@ def clean_line(line: Column, byte_offset: Column) -> Column:
     return strip_leading_bom(F.coalesce(line, F.lit("")), byte_offset == 0)
 
 
+def unique_lines(lines: DataFrame) -> DataFrame:
+    """Line rows with repeated copies removed, one per ``(file_id, byte_offset)``.
+
+    Only the 16-byte positions are shuffled to find positions held more than
+    once; lines at all other positions stay where the scan read them, and
+    only the rows at repeated positions are deduplicated. Repeated positions
+    are rare, so adaptive execution broadcasts them and the line text never
+    crosses the network here; if they are many, the joins fall back to
+    shuffles and the result is the same. Copies repeat the whole row, so the
+    kept copy is arbitrary but the result is not.
+    """
+    keys = ["file_id", "byte_offset"]
+    repeated = (
+        lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(*keys)
+    )
+    single = lines.join(repeated, keys, "left_anti")
+    copies = lines.join(repeated, keys, "left_semi").distinct()
+    return single.unionByName(copies)
+
+
 def listing_corpus(
     files: DataFrame,
     lines: DataFrame,
@@ -126,17 +146,14 @@ def listing_corpus(
     """Line corpus of a folder listing: ``(doc, file_id, byte_offset, line)``.
 
     Only lines of the entries chosen by :func:`listing_entries` appear, once
-    per position: a repeated copy of a line row is dropped. The entry table has
-    one row per file; the planner broadcasts it only when its measured size
-    allows and otherwise shuffles both sides. Copies are removed by an
-    aggregate keyed by line position, which combines map-side and spreads one
-    very large file over all tasks.
+    per position (see :func:`unique_lines`). The entry table has one row per
+    file; the planner broadcasts it only when its measured size allows and
+    otherwise shuffles both sides.
     """
     entries = listing_entries(files, folders).select("file_id", "doc")
-    located = lines.join(entries, "file_id")
     return (
-        located.groupBy("file_id", "byte_offset")
-        .agg(F.first("doc").alias("doc"), F.first("line").alias("line"))
+        unique_lines(lines)
+        .join(entries, "file_id")
         .select(
             "doc",
             "file_id",
@@ -146,6 +163,14 @@ def listing_corpus(
     )
 
 
+def listing_file_lines(lines: DataFrame) -> DataFrame:
+    """Unique, cleaned lines keyed by file: ``(file_id, byte_offset, line)``,
+    for work that is done per file before document names are attached."""
+    return unique_lines(lines).select(
+        "file_id", "byte_offset", clean_line(F.col("line"), F.col("byte_offset")).alias("line")
+    )
+
+
 def listing_documents(
     files: DataFrame, folders: Sequence[str] = CORPUS_FOLDERS
 ) -> DataFrame:

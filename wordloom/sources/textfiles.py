@@ -117,6 +117,7 @@ def read_matrix_text(spark: SparkSession, paths) -> DataFrame:
 def read_scores_text(spark: SparkSession, path: str) -> DataFrame:
     """Read stored ``doc<TAB>score`` lines back as ``(seq, doc, score)``."""
     lines = read_numbered_lines(spark, path)
-    parts = F.regexp_extract(F.col("line"), r"(?s)\A(.*)\t([^\t]*)\z", 1)
-    value = F.regexp_extract(F.col("line"), r"(?s)\A(.*)\t([^\t]*)\z", 2)
-    return lines.select("seq", parts.alias("doc"), value.cast("double").alias("score"))
+    line = F.col("line")
+    value = F.substring_index(line, VALUE_SEPARATOR, -1)
+    doc = line.substr(F.lit(1), F.length(line) - F.length(value) - 1)
+    return lines.select("seq", doc.alias("doc"), value.cast("double").alias("score"))
