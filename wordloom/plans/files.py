@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import counting, search as search_ops, sketches, weighting
+from wordloom.operators.joins import small_side
 from wordloom.plans import sql_parts
 from wordloom.operators.tokenize import tokenize as tokenize_lines
 from wordloom.sources import corpus
@@ -27,7 +28,7 @@ def files_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_table(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus.read_table(spark, folder, "file_lines")
+    return corpus.spread(corpus.read_table(spark, folder, "file_lines"))
 
 
 def scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,10 @@ def scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_counts(
-    files: DataFrame, lines: DataFrame, folders=corpus.CORPUS_FOLDERS
+    files: DataFrame,
+    lines: DataFrame,
+    folders=corpus.CORPUS_FOLDERS,
+    file_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Term counts ``(term, doc, tf)`` of the documents of a folder listing.
 
@@ -44,11 +48,14 @@ def listing_counts(
     map-side combining, so only partial counts are shuffled, never line text.
     Document names are attached to those per-file counts (one row per term
     and file), which also drops files the scan does not read; files sharing a
-    base name are then summed into one document.
+    base name are then summed into one document. ``file_lines`` may pass in
+    the result of :func:`corpus.listing_file_lines` when a job already has it.
     """
-    entries = corpus.listing_entries(files, folders).select("file_id", "doc")
+    entries = small_side(corpus.listing_entries(files, folders).select("file_id", "doc"))
+    if file_lines is None:
+        file_lines = corpus.listing_file_lines(lines)
     per_file = counting.doc_word_count(
-        tokenize_lines(corpus.listing_file_lines(lines), doc_col="file_id")
+        tokenize_lines(file_lines, doc_col="file_id")
     ).withColumnRenamed("doc", "file_id")
     return (
         per_file.join(entries, "file_id")
@@ -111,9 +118,10 @@ def doc_stats(spark: SparkSession, folder: str) -> DataFrame:
     combine map-side, so one huge document costs one partial row per task.
     """
     files = files_table(spark, folder)
-    entries = corpus.listing_entries(files).select("file_id", "doc")
+    entries = small_side(corpus.listing_entries(files).select("file_id", "doc"))
     docs = entries.groupBy("doc").agg(F.count(F.lit(1)).alias("n_files"))
-    file_lines = corpus.listing_file_lines(lines_table(spark, folder))
+    lines = lines_table(spark, folder)
+    file_lines = corpus.listing_file_lines(lines)
     line_stats = (
         file_lines.groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -121,7 +129,7 @@ def doc_stats(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("doc")
         .agg(F.sum("n").alias("n_lines"))
     )
-    term_stats = counts(spark, folder).groupBy("doc").agg(
+    term_stats = listing_counts(files, lines, file_lines=file_lines).groupBy("doc").agg(
         F.sum("tf").alias("n_tokens"),
         F.count(F.lit(1)).alias("n_terms"),
         F.max("tf").alias("max_tf"),

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wordloom.functions.ordering import ranked_top
 from wordloom.functions.query import pieces_column
 from wordloom.functions.records import parse_records
-from wordloom.operators import counting, weighting
+from wordloom.operators import weighting
+from wordloom.operators.joins import small_side
 from wordloom.plans import exports as export_plans, files as file_plans, sql_parts
 from wordloom.sources import corpus
 
@@ -132,8 +133,8 @@ def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged request: ``(request_id, doc, score)`` with the sum of
     the named index's values over the request's pieces, repeats counted."""
     pieces = request_pieces(unique_requests(requests_table(spark, folder)))
-    wanted = pieces.select("index_key", "term").distinct()
-    live_terms = wanted.filter(F.col("index_key") == LIVE).select("term")
+    wanted = small_side(pieces.select("index_key", "term").distinct())
+    live_terms = small_side(wanted.filter(F.col("index_key") == LIVE).select("term"))
     index = _live_index_for(spark, folder, live_terms).unionByName(
         _export_indexes_for(spark, folder, wanted)
     )

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import split_lines, strip_leading_bom
+from wordloom.operators.joins import small_side
+from wordloom.session import shared_dir
 
 # Input folders whose files make up the corpus, and the folder of deliveries
 # that replace or add documents later.
@@ -123,15 +125,20 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 
     Only the 16-byte positions are shuffled to find positions held more than
     once; lines at all other positions stay where the scan read them, and
-    only the rows at repeated positions are deduplicated. Repeated positions
-    are rare, so adaptive execution broadcasts them and the line text never
-    crosses the network here; if they are many, the joins fall back to
-    shuffles and the result is the same. Copies repeat the whole row, so the
-    kept copy is arbitrary but the result is not.
+    only the rows at repeated positions are deduplicated. The repeated
+    positions are written to the checkpoint folder and counted; when they are
+    few they are broadcast and the line text never crosses the network here,
+    otherwise the joins are shuffle joins with the same result. Copies repeat
+    the whole row, so the kept copy is arbitrary but the result is not.
     """
     keys = ["file_id", "byte_offset"]
-    repeated = (
-        lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(*keys)
+    shared_dir(lines.sparkSession)
+    repeated = small_side(
+        lines.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > 1)
+        .select(*keys)
+        .checkpoint()
     )
     single = lines.join(repeated, keys, "left_anti")
     copies = lines.join(repeated, keys, "left_semi").distinct()
@@ -147,10 +154,10 @@ def listing_corpus(
 
     Only lines of the entries chosen by :func:`listing_entries` appear, once
     per position (see :func:`unique_lines`). The entry table has one row per
-    file; the planner broadcasts it only when its measured size allows and
-    otherwise shuffles both sides.
+    file; it is broadcast when its row count is small enough and otherwise
+    joined by a shuffle.
     """
-    entries = listing_entries(files, folders).select("file_id", "doc")
+    entries = small_side(listing_entries(files, folders).select("file_id", "doc"))
     return (
         unique_lines(lines)
         .join(entries, "file_id")
