@@ -9,7 +9,8 @@ A snapshot root holds one folder per version plus a small commit log::
 A version becomes visible only when its commit row exists, and the commit row
 is written after the table itself, so readers see either the previous or the
 new version and never a partly written one. Writing a version again (a retry
-of the same refresh) goes to its own folder and only the first commit counts.
+of the same refresh) goes to its own folder; readers then take one of the
+complete copies of that version, which hold the same rows.
 """
 
 from __future__ import annotations

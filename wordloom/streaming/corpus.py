@@ -5,7 +5,7 @@ as it appears in an input folder) plus the table of file lines. Each
 micro-batch:
 
 1. keeps the entries a corpus scan reads (visible regular files directly in a
-   ``/main`` or ``/extra`` folder) and joins their lines;
+   ``/main`` or ``/extra`` folder) and takes only those files' lines;
 2. appends the batch's partial term counts and its document names to two
    delta tables, each write replacing only the partition of that batch id;
 3. for the index, publishes a refreshed index built from all deltas so far as
@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordloom.operators import counting, weighting
-from wordloom.operators.tokenize import tokenize
+from wordloom.operators import weighting
+from wordloom.operators.joins import small_side
+from wordloom.plans.files import listing_counts
 from wordloom.sources import corpus, fs, snapshots
 
 
@@ -54,8 +55,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def _delta_step(lines: DataFrame, root: str):
     def step(entries: DataFrame, batch_id: int) -> None:
         chosen = corpus.listing_entries(entries)
-        batch_lines = corpus.listing_corpus(entries, lines)
-        counts = counting.doc_word_count(tokenize(batch_lines))
+        # Only the lines of this batch's files are read further; the batch's
+        # entries are few, so their ids are broadcast after a size check.
+        ids = small_side(chosen.select("file_id"))
+        batch_lines = lines.join(ids, "file_id", "left_semi")
+        counts = listing_counts(entries, batch_lines)
         _write_batch(counts, counts_path(root), batch_id)
         _write_batch(chosen.select("doc").distinct(), names_path(root), batch_id)
 
