@@ -11,13 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.session import shared_dir
+
 # Rows of a side that may be broadcast; with the narrow rows used here
 # (ids, names, terms) this stays well below the executors' broadcast limits.
 BROADCAST_MAX_ROWS = 200_000
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows."""
+def small_side(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False
+) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    With ``materialize`` the side is first written to the checkpoint folder,
+    so the count and every later use read the stored rows instead of
+    computing them again.
+    """
+    if materialize:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint()
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

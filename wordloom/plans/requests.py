@@ -133,7 +133,7 @@ def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged request: ``(request_id, doc, score)`` with the sum of
     the named index's values over the request's pieces, repeats counted."""
     pieces = request_pieces(unique_requests(requests_table(spark, folder)))
-    wanted = small_side(pieces.select("index_key", "term").distinct())
+    wanted = small_side(pieces.select("index_key", "term").distinct(), materialize=True)
     live_terms = small_side(wanted.filter(F.col("index_key") == LIVE).select("term"))
     index = _live_index_for(spark, folder, live_terms).unionByName(
         _export_indexes_for(spark, folder, wanted)

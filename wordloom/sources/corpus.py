@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import split_lines, strip_leading_bom
 from wordloom.operators.joins import small_side
-from wordloom.session import shared_dir
 
 # Input folders whose files make up the corpus, and the folder of deliveries
 # that replace or add documents later.
@@ -132,13 +131,9 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     the whole row, so the kept copy is arbitrary but the result is not.
     """
     keys = ["file_id", "byte_offset"]
-    shared_dir(lines.sparkSession)
     repeated = small_side(
-        lines.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .select(*keys)
-        .checkpoint()
+        lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(*keys),
+        materialize=True,
     )
     single = lines.join(repeated, keys, "left_anti")
     copies = lines.join(repeated, keys, "left_semi").distinct()
