@@ -124,3 +124,16 @@ def test_tokenizer_matches_brute_force(spark, lines):
     got = {r.i: r.t for r in frame.select("i", line_terms(F.col("line")).alias("t")).collect()}
     for i, line in enumerate(lines):
         assert got[i] == reference_terms(line), repr(line)
+
+
+@pytest.mark.parametrize("division", ["floor", "real"])
+def test_window_and_join_forms_agree(spark, docs, division):
+    weights = counting.term_frequency(counting.doc_word_count(tokenize_text(docs)))
+    n = counting.table_size(docs)
+    joined = {(r.term, r.doc): r.tfidf for r in weighting.index_from_weights(weights, n, division).collect()}
+    windowed = {
+        (r.term, r.doc): r.tfidf
+        for r in weighting.index_from_weights_window(weights, n, division).collect()
+    }
+    assert joined.keys() == windowed.keys()
+    assert all(math.isclose(joined[k], windowed[k], rel_tol=1e-12) for k in joined)

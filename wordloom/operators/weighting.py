@@ -11,7 +11,7 @@ division (``floor``), so a term found in every document keeps weight
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.counting import document_frequency, term_frequency
@@ -70,6 +70,24 @@ def index_from_weights(
     return tfidf(weights, idf(document_frequency(weights, "wf"), n_docs, division))
 
 
+def index_from_weights_window(
+    weights: DataFrame, n_docs: DataFrame, division: str = "floor"
+) -> DataFrame:
+    """Same index as :func:`index_from_weights`, with df counted by a window
+    over each term instead of an aggregate joined back.
+
+    One shuffle by term serves both the count and the weighting. A window
+    keeps all postings of a term in one task, though, and cannot be split
+    when one term is in almost every document, so the join form is the
+    default and this form suits inputs without such hot terms.
+    """
+    per_term = Window.partitionBy("term")
+    counted = weights.withColumn("df", F.count(F.lit(1)).over(per_term))
+    return with_corpus_size(counted, n_docs).select(
+        "term", "doc", (F.col("wf") * idf_value("n_docs", "df", division)).alias("tfidf")
+    )
+
+
 def index_from_counts(
     counts: DataFrame, n_docs: DataFrame, division: str = "floor"
 ) -> DataFrame:
