@@ -93,7 +93,7 @@ def _word_flags(line):
     return flags
 
 
-def reference_terms(line):
+def brute_force_terms(line):
     flags = _word_flags(line)
     runs, start = [], 0
     for i in range(1, len(line) + 1):
@@ -123,7 +123,7 @@ def test_tokenizer_matches_brute_force(spark, lines):
     frame = spark.createDataFrame(list(enumerate(lines)), "i int, line string")
     got = {r.i: r.t for r in frame.select("i", line_terms(F.col("line")).alias("t")).collect()}
     for i, line in enumerate(lines):
-        assert got[i] == reference_terms(line), repr(line)
+        assert got[i] == brute_force_terms(line), repr(line)
 
 
 @pytest.mark.parametrize("division", ["floor", "real"])
