@@ -142,6 +142,40 @@ def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     return hits.groupBy("request_id", "doc").agg(F.sum("value").alias("score"))
 
 
+def query_term_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per searchable index and query term asked of it: how many requests ask
+    for the term and how many documents of that index contain it (0 when the
+    index lacks the term): ``(index_name, term, n_requests, df)``. Terms with
+    many requests and df 0 are where index coverage or query handling fails.
+    """
+    pieces = request_pieces(unique_requests(requests_table(spark, folder)))
+    known = small_side(searchable_indexes(spark, folder))
+    asked = (
+        pieces.join(known, "index_key", "left_semi")
+        .select("index_key", "term", "request_id")
+        .distinct()
+        .groupBy("index_key", "term")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_requests"))
+    )
+    wanted = small_side(asked.select("index_key", "term"), materialize=True)
+    live_terms = small_side(wanted.filter(F.col("index_key") == LIVE).select("term"))
+    postings = _live_index_for(spark, folder, live_terms).unionByName(
+        _export_indexes_for(spark, folder, wanted)
+    )
+    doc_freq = (
+        postings.select("index_key", "term", "doc")
+        .distinct()
+        .groupBy("index_key", "term")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("df"))
+    )
+    return asked.join(doc_freq, ["index_key", "term"], "left").select(
+        F.col("index_key").alias("index_name"),
+        "term",
+        "n_requests",
+        F.coalesce("df", F.lit(0)).cast("bigint").alias("df"),
+    )
+
+
 def search_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Each request's ``k`` best documents: ``(request_id, rank, doc, score)``."""
     return ranked_top(batch_search(spark, folder), "request_id", "score", "doc", k).select(
@@ -207,6 +241,16 @@ SELECT request_id, rank, doc, score FROM (
   SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY round(score, 11 - CAST(floor(log10(abs(score))) AS INTEGER)) DESC, doc) AS INTEGER) AS rank,
          doc, score FROM answers) WHERE rank <= 10
 """
+TERM_COVERAGE_SQL = f"""
+WITH {_ANSWERS},
+asked AS (SELECT index_key, term, count(DISTINCT request_id) AS n_requests FROM rp
+          WHERE index_key = 'live' OR index_key IN
+                (SELECT export_name FROM index_catalog WHERE kind = 'index')
+          GROUP BY ALL),
+index_df AS (SELECT index_key, term, count(DISTINCT doc) AS df FROM all_idx GROUP BY ALL)
+SELECT a.index_key AS index_name, a.term, a.n_requests, coalesce(d.df, 0) AS df
+FROM asked a LEFT JOIN index_df d USING (index_key, term)
+"""
 UNANSWERED_SQL = f"""
 WITH {_ANSWERS}
 SELECT request_id,
