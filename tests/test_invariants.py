@@ -137,3 +137,23 @@ def test_window_and_join_forms_agree(spark, docs, division):
     }
     assert joined.keys() == windowed.keys()
     assert all(math.isclose(joined[k], windowed[k], rel_tol=1e-12) for k in joined)
+
+
+def test_stored_and_one_shot_searches_agree(spark, folder, scratch):
+    root = os.path.join(scratch, "stored")
+    stored = {r.doc: r.score for r in documents.search_stored_index(spark, folder, out=root).collect()}
+    one_shot = {r.doc: r.score for r in documents.search_one_shot(spark, folder).collect()}
+    assert stored.keys() == one_shot.keys()
+    assert all(math.isclose(stored[d], one_shot[d], rel_tol=1e-12) for d in stored)
+
+
+def test_count_export_loads_back_to_the_counts(spark, folder, scratch):
+    from wordloom.sources import textfiles
+
+    out = os.path.join(scratch, "counts")
+    documents.weights_export(spark, folder, out).count()
+    loaded = sorted(
+        (r.term, int(r.doc), int(r.value)) for r in textfiles.read_matrix_text(spark, out).collect()
+    )
+    counts = sorted(tuple(r) for r in documents.doc_word_count(spark, folder).collect())
+    assert loaded == counts
