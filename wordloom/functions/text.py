@@ -25,15 +25,21 @@ from pyspark.sql import functions as F
 # Line breaks of a text column: CRLF, lone CR or lone LF.
 LINE_BREAK_PATTERN = r"\r\n|\r|\n"
 
-# The pieces of one line, as described in the module docstring.
+# The pieces of one line, as described in the module docstring. The first two
+# alternatives never need to give characters back, so their quantifiers are
+# possessive, which saves the regex engine backtracking work on every word.
 TERM_PATTERN = (
-    r"(?:[\p{L}\p{Nd}]\p{Mn}*|_)+"
-    r"|\A[^\p{L}\p{Nd}_]+\z"
+    r"(?:[\p{L}\p{Nd}]\p{Mn}*+|_)++"
+    r"|\A[^\p{L}\p{Nd}_]++\z"
     r"|\A[^\p{L}\p{Nd}_]*[^\p{L}\p{Nd}_ \t\x0B\f]"
     r"|[^\p{L}\p{Nd}_ \t\x0B\f][^\p{L}\p{Nd}_]*\z"
     r"|[^\p{L}\p{Nd}_ \t\x0B\f](?:[^\p{L}\p{Nd}_]*[^\p{L}\p{Nd}_ \t\x0B\f])?"
 )
 
+# The same pattern with ordinary quantifiers, for engines without possessive
+# ones; it matches the same pieces.
+PLAIN_TERM_PATTERN = TERM_PATTERN.replace("*+", "*").replace("++", "+")
+
 # Byte-order mark that some files start with; a line reader keeps it.
 BOM = "\ufeff"
 

@@ -4,12 +4,12 @@ them over the same Parquet tables and compare.
 
 DuckDB's ``lower`` uses simple case mapping, while Spark applies the full
 Unicode mapping (a final capital sigma becomes ``ς``, a dotted capital I
-becomes ``i`` plus a combining dot); ``LOWER_TERM`` spells out those two rules.
+becomes ``i`` plus a combining dot); ``lower_term`` spells out those two rules.
 """
 
 from __future__ import annotations
 
-from wordloom.functions.text import LINE_BREAK_PATTERN, TERM_PATTERN
+from wordloom.functions.text import LINE_BREAK_PATTERN, PLAIN_TERM_PATTERN
 
 
 def lower_term(expr: str) -> str:
@@ -23,7 +23,7 @@ def lower_term(expr: str) -> str:
 # Terms of every line of ``lines(doc, line)``.
 TOKENS = (
     "tokens AS (SELECT doc, " + lower_term("t") + " AS term FROM "
-    f"(SELECT doc, unnest(regexp_extract_all(line, '{TERM_PATTERN}')) AS t FROM lines))"
+    f"(SELECT doc, unnest(regexp_extract_all(line, '{PLAIN_TERM_PATTERN}')) AS t FROM lines))"
 )
 
 # Lines of the documents table.
