@@ -17,9 +17,12 @@ def grouped_corpus_index(
     rows: DataFrame, doc_col: str, text_col: str, division: str = "floor"
 ) -> DataFrame:
     """Index ``(term, doc, tfidf)`` of a table whose rows are parts of
-    documents keyed by ``doc_col``. Rows identical in every column count once;
-    N counts every document key, with or without terms."""
-    unique = rows.distinct()
+    documents keyed by ``doc_col``. Rows identical in every column count once
+    (found by document key and a hash of the whole row, then compared
+    exactly); N counts every document key, with or without terms."""
+    unique = corpus.unique_rows(
+        rows, [F.col(doc_col), F.xxhash64(*[F.col(c) for c in rows.columns])]
+    )
     counts = counting.doc_word_count(tokenize_text(unique, doc_col, text_col))
     n_docs = rows.agg(F.countDistinct(doc_col).cast("bigint").alias("n_docs"))
     return weighting.index_from_counts(counts, n_docs, division)
@@ -27,7 +30,7 @@ def grouped_corpus_index(
 
 def conversation_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF of the ``conversations`` table, one document per conversation."""
-    rows = corpus.read_table(spark, folder, "conversations")
+    rows = corpus.spread(corpus.read_table(spark, folder, "conversations"))
     return grouped_corpus_index(rows, "conv_id", "text")
 
 

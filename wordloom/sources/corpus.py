@@ -119,25 +119,34 @@ def clean_line(line: Column, byte_offset: Column) -> Column:
     return strip_leading_bom(F.coalesce(line, F.lit("")), byte_offset == 0)
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
-    """Line rows with repeated copies removed, one per ``(file_id, byte_offset)``.
-
-    Only the 16-byte positions are shuffled to find positions held more than
-    once; lines at all other positions stay where the scan read them, and
-    only the rows at repeated positions are deduplicated. The repeated
-    positions are written to the checkpoint folder and counted; when they are
-    few they are broadcast and the line text never crosses the network here,
-    otherwise the joins are shuffle joins with the same result. Copies repeat
-    the whole row, so the kept copy is arbitrary but the result is not.
+def unique_rows(rows: DataFrame, key: Sequence[Column]) -> DataFrame:
+    """``rows`` with exact duplicate rows removed, shuffling only ``key``.
+
+    ``key`` must be equal for rows that are copies of each other (a row's ids,
+    or ids plus a hash of its text). Only the key is shuffled to find values
+    held by more than one row; rows with a unique key stay where the scan
+    read them, and an exact ``distinct`` runs only over the rows whose key
+    repeats, so a hash collision can never merge two different rows. The
+    repeated keys are written to the checkpoint folder and counted; when they
+    are few they are broadcast and the row text never crosses the network,
+    otherwise the joins are shuffle joins with the same result.
     """
-    keys = ["file_id", "byte_offset"]
+    names = [f"_key{i}" for i in range(len(key))]
+    keyed = rows.select("*", *[k.alias(n) for k, n in zip(key, names)])
     repeated = small_side(
-        lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(*keys),
+        keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*names),
         materialize=True,
     )
-    single = lines.join(repeated, keys, "left_anti")
-    copies = lines.join(repeated, keys, "left_semi").distinct()
-    return single.unionByName(copies)
+    single = keyed.join(repeated, names, "left_anti")
+    copies = keyed.join(repeated, names, "left_semi").drop(*names).distinct()
+    return single.drop(*names).unionByName(copies)
+
+
+def unique_lines(lines: DataFrame) -> DataFrame:
+    """Line rows with repeated copies removed, one per ``(file_id, byte_offset)``;
+    copies repeat the whole row, so the position is the key (see
+    :func:`unique_rows`)."""
+    return unique_rows(lines, [F.col("file_id"), F.col("byte_offset")])
 
 
 def listing_corpus(
