@@ -111,3 +111,15 @@ def test_counts_from_lines_keep_repeats(spark):
     lines = spark.createDataFrame([("d", "a a"), ("d", "a")], "doc string, line string")
     counts = counting.doc_word_count(tokenize(lines)).collect()
     assert [(r.term, r.doc, r.tf) for r in counts] == [("a", "d", 3)]
+
+
+def test_unique_rows_removes_only_exact_copies(spark):
+    # Made-up rows: two exact copies, and two rows that share the key but differ.
+    rows = spark.createDataFrame(
+        [(1, 0, "a"), (1, 0, "a"), (2, 0, "b"), (2, 0, "c"), (3, 5, None), (3, 5, None)],
+        "file_id bigint, byte_offset bigint, line string",
+    )
+    kept = corpus.unique_rows(rows, [F.col("file_id"), F.col("byte_offset")]).collect()
+    assert sorted(tuple(r) for r in kept) == sorted(
+        [(1, 0, "a"), (2, 0, "b"), (2, 0, "c"), (3, 5, None)], key=str
+    )
