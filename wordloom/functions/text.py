@@ -63,11 +63,6 @@ def line_terms(line: Column) -> Column:
     )
 
 
-def text_terms(text: Column) -> Column:
-    """Array of all terms of a multi-line text: the terms of each line, concatenated."""
-    return F.flatten(F.transform(split_lines(text), line_terms))
-
-
 def strip_leading_bom(line: Column, is_first_line: Column) -> Column:
     """Drop a byte-order mark at the start of a file's first line."""
     return F.when(

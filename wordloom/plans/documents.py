@@ -242,6 +242,12 @@ FROM (SELECT doc_id, regexp_split_to_array(text, '{LINE_BREAK_PATTERN}') AS arr
 TERM_COUNTS_SQL = f"WITH {_COUNTS} SELECT term, doc, tf FROM counts"
 TERM_WEIGHTS_SQL = f"WITH {_COUNTS} SELECT term, doc, 1 + log10(tf) AS wf FROM counts"
 DOCUMENT_FREQUENCY_SQL = f"WITH {_COUNTS} SELECT term, df FROM dfs"
+POSTINGS_SQL = f"""
+WITH {_COUNTS}
+SELECT term, count(*) AS df,
+       list({{'doc': doc, 'wf': 1 + log10(tf)}} ORDER BY doc) AS postings
+FROM counts GROUP BY term
+"""
 CORPUS_SIZE_SQL = "SELECT count(*) AS n_docs FROM documents"
 IDF_FLOOR_SQL = f"WITH {_COUNTS} SELECT term, df, log10(1 + n_docs // df) AS idf FROM dfs, n"
 IDF_REAL_SQL = f"WITH {_COUNTS} SELECT term, df, log10(1 + n_docs / df) AS idf FROM dfs, n"

@@ -8,7 +8,6 @@ temporary folder, because there the driver and the executors share one disk.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,12 +74,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder below the shared folder for one run."""
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python code."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.path.abspath(path)
