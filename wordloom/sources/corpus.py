@@ -32,14 +32,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A small table with long texts may be one Parquet row group and thus one
     task, leaving tokenizing to a single core. When the scan has fewer
-    partitions than twice the default parallelism, rows are dealt round-robin
-    over that many partitions. Large inputs already have many more splits than
-    cores and pass through without a shuffle.
+    partitions than the cluster has cores, rows are dealt round-robin over
+    twice that many partitions (long and short texts then even out). Inputs
+    with at least one split per core pass through without a shuffle.
     """
-    target = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(target)
+    return df.repartition(min_partitions or 2 * cores)
 
 
 # --------------------------------------------------------------------------
