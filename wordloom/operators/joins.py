@@ -28,8 +28,18 @@ def small_side(
     computing them again.
     """
     if materialize:
-        shared_dir(df.sparkSession)
-        df = df.checkpoint()
-    if df.limit(max_rows + 1).count() <= max_rows:
+        df = materialized(df)
+    if fits(df, max_rows):
         return F.broadcast(df)
     return df
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read from there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows (stops counting beyond)."""
+    return df.limit(max_rows + 1).count() <= max_rows
