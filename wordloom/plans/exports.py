@@ -71,25 +71,16 @@ def index_from_weights(
     spark: SparkSession, folder: str, name: str = WEIGHTS_EXPORT, division: str = "floor"
 ) -> DataFrame:
     """Second index stage over a stored weight export, with the corpus size
-    taken from the catalog: ``(term, doc, tfidf)``. Fails when the catalog does
-    not list the export."""
-    weights = load_export(spark, folder, name).withColumnRenamed("value", "wf")
-    size = (
-        spark.range(1)
-        .join(
-            catalog_table(spark, folder).filter(F.col("export_name") == name),
-            how="left",
-        )
-        .select(
-            F.when(
-                F.col("n_docs").isNull(),
-                F.raise_error(F.lit(f"export {name} is not in the catalog")),
-            )
-            .otherwise(F.col("n_docs"))
-            .cast("bigint")
-            .alias("n_docs")
-        )
+    taken from the catalog: ``(term, doc, tfidf)``. The catalog (one row per
+    export) is checked first, so a missing export fails before any record is
+    read."""
+    listed = (
+        catalog_table(spark, folder).filter(F.col("export_name") == name).select("n_docs").first()
     )
+    if listed is None:
+        raise LookupError(f"export {name} is not in the catalog")
+    weights = load_export(spark, folder, name).withColumnRenamed("value", "wf")
+    size = spark.createDataFrame([(int(listed.n_docs),)], "n_docs bigint")
     return weighting.index_from_weights(weights, size, division)
 
 
