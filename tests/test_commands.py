@@ -68,3 +68,24 @@ def test_index_reuses_complete_weights(spark, folder, scratch):
     values = {(r.term, r.doc): r.value for r in textfiles.read_matrix_text(spark, index).collect()}
     assert values[("fast", "a.txt")] == pytest.approx(0.397940, abs=1e-6)
     assert not [n for n in os.listdir(scratch) if ".staging-" in n]
+
+
+def test_command_line_index_and_search(folder, scratch):
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root)
+    weights, index, out = (os.path.join(scratch, n) for n in ("w", "idx", "hits"))
+    for args in (["index", folder, weights, index], ["search", index, out, "run,is"]):
+        subprocess.run(
+            [sys.executable, "-m", "wordloom", *args], check=True, env=env, cwd=scratch,
+            capture_output=True, timeout=600,
+        )
+    lines = []
+    for name in sorted(os.listdir(out)):
+        if name.startswith("part-"):
+            with open(os.path.join(out, name), encoding="utf-8") as fh:
+                lines += fh.read().splitlines()
+    got = {line.split("\t")[0]: float(line.split("\t")[1]) for line in lines}
+    assert got == pytest.approx({"a.txt": 0.964536, "b.txt": 0.602060}, abs=1e-6)
