@@ -17,9 +17,10 @@ metric, and the join uses it on three levels:
    theirs, and they are copied to those. Cells are split again in the same way.
 3. Small regions compare all their sets and return links that span each class.
 
-Which shingles count as rare only affects speed. Every task counts those that
-many of its documents share; the most common ones (at most ``MAX_COMMON``) go to
-the end of the order.
+Rare means in few documents, counted exactly, so passages that many documents
+share don't bring them together. Shingles that are common within single tasks
+are counted there first; the most common (at most ``MAX_COMMON``) stand at the end
+of the order and don't travel. Which ones these are only affects speed.
 
 Edge cases: documents without words have no shingles and link with nothing, not
 even each other; a class is named by its smallest ``doc_id``; repeated rows are
@@ -29,6 +30,7 @@ linked; rows without an id take part and are named by the others of their class.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm.components import connected_components
-from wordloom.llm.tables import stored
+from wordloom.llm.tables import stored, text_key
 from wordloom.llm.words import Run, mixed, runs, windows, words
 from wordloom.operators.joins import small_side
 
@@ -46,11 +48,9 @@ SHINGLE_WORDS = 4
 # Similarity in hundredths, so that set sizes are compared as whole numbers.
 THRESHOLD = 85
 
-# Documents that one task compares with each other, pivots of a larger region,
-# and how often regions are split before blocks of them are compared directly.
+# Documents that one task compares with each other, and pivots of a larger region.
 LEAF = 256
 PIVOTS = 32
-MAX_DEPTH = 3
 
 # Shingles that a task looks at together when it counts common ones, how often
 # one must occur among them, and how many of all are kept.
@@ -117,54 +117,177 @@ def common_shingles(docs: DataFrame, size: int = SHINGLE_WORDS) -> tuple[np.ndar
     return shingles[order], counts.column("n").to_numpy()[order]
 
 
-def _rarest(own: np.ndarray, common: tuple[np.ndarray, np.ndarray], threshold: int) -> np.ndarray:
-    """The shingles of a sorted set of which a linked set must have at least one."""
-    n = len(own)
-    length = n - -(-threshold * n // 100) + 1
+def _without_common(own: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A set's other shingles, and its common ones from the rarest on."""
     shingles, counts = common
-    if len(shingles):
-        at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
-        count = np.where(shingles[at] == own, counts[at], 0)
-        if count.any():
-            own = own[np.lexsort((own, count))]
-    return own[:length]
+    if not len(shingles):
+        return own, own[:0]
+    at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
+    known = shingles[at] == own
+    there = own[known]
+    return own[~known], there[np.lexsort((there, counts[at[known]]))]
+
+
+def _boundary(n: int, threshold: int) -> int:
+    """How many of its first shingles, in one order for all documents, a set of
+    ``n`` must share one of with every set that it links to. One more allows for
+    two shingles of a document with equal short hashes."""
+    return n - -(-threshold * n // 100) + 2
 
 
 def _node(own: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(own.tobytes()) - 2**63
 
 
-def document_nodes(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:
-    """``(doc_id, n_shingles, node, rare)``: the hash of every document's set,
-    null for an empty one, and its rarest shingles."""
-    common = common_shingles(docs, size)
+def document_nodes(docs: DataFrame, common: tuple, size: int, threshold: int) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, node, tail)``: the hash of every document's set,
+    null for an empty one, and the common shingles in its boundary."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs(batch.column(1)):
+            for run in runs(batch.column(2)):
                 hashes, first = shingle_lists(run, size)
                 own = [np.unique(hashes[first[i] : first[i + 1]]) for i in range(len(run))]
-                rare = [_rarest(x, common, threshold) if len(x) else x for x in own]
-                ends = np.cumsum([0, *map(len, rare)], dtype=np.int32)
+                tails = []
+                for x in own:
+                    others, there = _without_common(x, common)
+                    tails.append(there[: max(_boundary(len(x), threshold) - len(others), 0)])
+                ends = np.cumsum([0, *map(len, tails)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(run.row, len(run)),
+                        *batch.slice(run.row, len(run)).columns[:2],
                         pa.array([len(x) for x in own], pa.int64()),
                         pa.array([_node(x) if len(x) else None for x in own], pa.int64()),
-                        pa.ListArray.from_arrays(ends, np.concatenate(rare).view(np.int64)),
+                        pa.ListArray.from_arrays(ends, np.concatenate(tails).view(np.int64)),
                     ],
-                    names=["doc_id", "n_shingles", "node", "rare"],
+                    names=["doc_id", "text_key", "n_shingles", "node", "tail"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-        describe, f"doc_id {kind}, n_shingles bigint, node bigint, rare array<bigint>"
+    return docs.select("doc_id", text_key(F.col("text")), F.col("text").cast("binary")).mapInArrow(
+        describe, f"doc_id {kind}, text_key bigint, n_shingles bigint, node bigint, tail array<bigint>"
+    )
+
+
+def _packed(part: np.ndarray, columns: dict[str, np.ndarray], parts: int) -> pa.RecordBatch:
+    """One row for each part, with its share of every column as bytes."""
+    order = np.argsort(part, kind="stable")
+    ends = np.searchsorted(part[order], np.arange(parts + 1))
+    columns = {name: values[order] for name, values in columns.items()}
+    return pa.RecordBatch.from_pydict(
+        {
+            "part": pa.array(range(parts), pa.int32()),
+            **{
+                name: pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+                for name, values in columns.items()
+            },
+        }
+    )
+
+
+def _unpacked(group: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, dtype=kind) for x in group.column(name).to_pylist()])
+
+
+def rare_shingles(docs: DataFrame, common: tuple, size: int, threshold: int) -> DataFrame:
+    """``(node, shingle)``: shingles in the boundary of a node that other nodes have.
+
+    Every shingle that isn't common is counted exactly. Tasks send their sets as
+    packed arrays, one row for each range of hashes, and these ranges return what
+    several nodes share, packed by node. Shingles of one node alone fill its
+    boundary first: a document with many of them can't link to any other.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pack(rows: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
+            lengths = [len(x) for x, _, _ in rows]
+            own = np.concatenate([x for x, _, _ in rows])
+            spread = (own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            return _packed(
+                spread.astype(np.int32),
+                {
+                    "shingle": own,
+                    "node": np.repeat(np.array([node for _, node, _ in rows], dtype=np.int64), lengths),
+                    "slack": np.repeat(np.array([slack for _, _, slack in rows], dtype=np.int32), lengths),
+                },
+                parts,
+            )
+
+        rows, held, seen = [], 0, set()
+        for batch in batches:
+            for run in runs(batch.column(0)):
+                hashes, first = shingle_lists(run, size)
+                for i in range(len(run)):
+                    own = np.unique(hashes[first[i] : first[i + 1]])
+                    node = _node(own)
+                    if not len(own) or node in seen:
+                        continue
+                    seen.add(node)
+                    others, _ = _without_common(own, common)
+                    rows.append((others, node, len(others) - _boundary(len(own), threshold)))
+                    held += len(others)
+                if held >= COUNT_BLOCK:
+                    yield pack(rows)
+                    rows, held, seen = [], 0, set()
+        if rows:
+            yield pack(rows)
+
+    def share(group: pa.Table) -> pa.Table:
+        shingle, node = _unpacked(group, "shingle", np.uint64), _unpacked(group, "node", np.int64)
+        slack = _unpacked(group, "slack", np.int32)
+        order = np.argsort(shingle)
+        shingle, node, slack = shingle[order], node[order], slack[order]
+        several = np.zeros(len(shingle), dtype=bool)
+        same = shingle[1:] == shingle[:-1]
+        several[1:] |= same
+        several[:-1] |= same
+        shingle, node, slack = shingle[several], node[several], slack[several]
+        # Tasks may have sent equal sets, which are one node.
+        order = np.lexsort((node, shingle))
+        shingle, node, slack = shingle[order], node[order], slack[order]
+        new = np.ones(len(shingle), dtype=bool)
+        new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
+        shingle, node, slack = shingle[new], node[new], slack[new]
+        starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])) if len(shingle) else np.zeros(0, int)
+        counts = np.diff(np.append(starts, len(shingle)))
+        held = np.repeat(counts, counts).astype(np.int32)
+        kept = held > 1
+        return pa.Table.from_batches(
+            [
+                _packed(
+                    (node[kept] % parts).astype(np.int32),
+                    {"shingle": shingle[kept], "node": node[kept], "slack": slack[kept], "held": held[kept]},
+                    parts,
+                )
+            ]
+        )
+
+    def choose(group: pa.Table) -> pa.Table:
+        shingle, node = _unpacked(group, "shingle", np.int64), _unpacked(group, "node", np.int64)
+        slack, held = _unpacked(group, "slack", np.int32), _unpacked(group, "held", np.int32)
+        order = np.lexsort((shingle, held, node))
+        shingle, node, slack = shingle[order], node[order], slack[order]
+        starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(node) else np.zeros(0, int)
+        counts = np.diff(np.append(starts, len(node)))
+        place = np.arange(len(node)) - np.repeat(starts, counts)
+        kept = place < np.repeat(counts, counts) - slack
+        return pa.table({"node": node[kept], "shingle": shingle[kept]})
+
+    packed = "part int, shingle binary, node binary, slack binary"
+    return (
+        docs.select(F.col("text").cast("binary"))
+        .mapInArrow(collect, packed)
+        .groupBy("part")
+        .applyInArrow(share, f"{packed}, held binary")
+        .groupBy("part")
+        .applyInArrow(choose, "node bigint, shingle bigint")
     )
 
 
-def shared_regions(nodes: DataFrame) -> DataFrame:
-    """``(node, region)`` of all nodes that share one of their rarest shingles."""
-    held = nodes.filter("node IS NOT NULL").select("node", F.explode("rare").alias("shingle"))
+def shared_regions(held: DataFrame) -> DataFrame:
+    """``(node, region)`` of all nodes that share a shingle of their boundaries,
+    from ``(node, shingle)``."""
     shared = small_side(
         held.groupBy("shingle")
         .agg(F.min("node").alias("least"), F.max("node").alias("most"))
@@ -358,33 +481,39 @@ def split_regions(members: DataFrame, sizes: DataFrame, threshold: int) -> tuple
 
 
 def near_duplicate_links(members: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Links ``(a, b)`` that span all classes of the given regions."""
-    links = []
-    for _ in range(MAX_DEPTH):
+    """Links ``(a, b)`` that span all classes of the given regions.
+
+    Large regions are split until a split no longer pays: if the cells together
+    have more documents than their regions had, they are compared as they are.
+    """
+    links, gains = [], True
+    while gains:
         sizes = members.groupBy("region").agg(F.count("*").alias("n"))
         large = small_side(
-            sizes.filter(F.col("n") > LEAF).select("region", F.ceil(F.col("n") / LEAF).cast("int").alias("parts")),
+            sizes.filter(F.col("n") > LEAF).select("region", "n", F.ceil(F.col("n") / LEAF).cast("int").alias("parts")),
             materialize=True,
         )
-        if large.isEmpty():
+        before = large.agg(F.sum("n")).first()[0] or 0
+        if not before:
             break
         links.append(compare_all(members.join(large, "region", "left_anti"), threshold))
-        found, cells = split_regions(members.join(large.select("region"), "region", "left_semi"), large, threshold)
+        found, cells = split_regions(members.join(large, "region", "left_semi"), large.drop("n"), threshold)
         links.append(found)
         members = stored(cells, "cell-sets")
+        gains = members.count() < before
     links.append(compare_all(members, threshold))
-    every = links[0]
-    for more in links[1:]:
-        every = every.unionAll(more)
-    return every
+    return reduce(DataFrame.unionAll, links)
 
 
 def near_duplicate_classes(
     docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int = THRESHOLD
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` of every row of ``docs``."""
-    nodes = stored(document_nodes(docs, size, threshold), "shingle-sets")
-    regions = small_side(shared_regions(nodes), materialize=True)
+    """``(doc_id, text_key, n_shingles, component_id)`` of every row of ``docs``."""
+    common = common_shingles(docs, size)
+    nodes = stored(document_nodes(docs, common, size, threshold), "shingle-sets")
+    tails = nodes.filter("node IS NOT NULL").select("node", F.explode("tail").alias("shingle"))
+    held = stored(rare_shingles(docs, common, size, threshold).unionAll(tails), "rare-shingles")
+    regions = small_side(shared_regions(held), materialize=True)
     members = stored(member_sets(docs, nodes, regions, size).dropDuplicates(["region", "node"]), "member-sets")
     classes = small_side(connected_components(near_duplicate_links(members, threshold)), materialize=True)
     named = nodes.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"))
@@ -396,6 +525,6 @@ def near_duplicate_classes(
         materialize=True,
     )
     named = named.join(joint, "component", "left").select("node", F.coalesce("joint", "least").alias("component_id"))
-    return nodes.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    return nodes.drop("tail").join(named, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

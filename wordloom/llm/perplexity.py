@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.llm.tables import text_key
 from wordloom.llm.words import Run, Words, runs, windows, words
 from wordloom.operators.joins import materialized
 
@@ -252,7 +253,7 @@ def _statistics(model):
 
 
 def text_statistics(docs: DataFrame, model: KneserNey | None = None) -> DataFrame:
-    """``(doc_id, lang, n_words, word_chars, n_symbols, n_dup_lines,
+    """``(doc_id, lang, text_key, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, log_perplexity, base_failed)`` of every document.
 
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words or with over
@@ -261,8 +262,10 @@ def text_statistics(docs: DataFrame, model: KneserNey | None = None) -> DataFram
     """
     model = model or fit_model(docs)
     return (
-        docs.select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
-        .mapInArrow(_statistics(model), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, {_STATISTICS}")
+        docs.select(
+            "doc_id", "lang", text_key(F.col("text")).alias("text_key"), F.col("text").cast("binary").alias("text")
+        )
+        .mapInArrow(_statistics(model), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, text_key bigint, {_STATISTICS}")
         .withColumn(
             "base_failed",
             (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")),

@@ -115,4 +115,4 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
-    return jaccard_join.near_duplicate_classes(table(spark, folder, "documents"))
+    return jaccard_join.near_duplicate_classes(table(spark, folder, "documents")).drop("text_key")

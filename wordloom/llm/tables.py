@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.operators.joins import small_side
 from wordloom.session import new_work_dir
 
 
@@ -34,3 +35,17 @@ def held_out(doc_id: Column) -> Column:
     A row without an id is not held out.
     """
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rejected ones, given as ``(doc_id, text_key)``.
+
+    Only these keys are shuffled or, if they are few, broadcast; the texts stay
+    where they are read.
+    """
+    keys = small_side(
+        rejected.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).distinct(),
+        materialize=True,
+    )
+    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (text_key(docs["text"]) == F.col("_text_key"))
+    return docs.join(keys, same, "left_anti")

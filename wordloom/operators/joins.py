@@ -1,35 +1,39 @@
 """Size-checked broadcast for the small side of a join.
 
-A side is broadcast only after counting it: up to ``max_rows`` rows it is
-marked for broadcast, so the large side is joined where it was read without a
-shuffle; beyond that the join stays a shuffle join and adaptive execution
-handles skew. The count stops after ``max_rows + 1`` rows.
+A side is broadcast only after its bytes are measured: up to ``max_bytes`` it
+is marked for broadcast, so the large side is joined where it was read without
+a shuffle; beyond that the join stays a shuffle join and adaptive execution
+handles skew. Measuring sends one number per task to the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wordloom.session import shared_dir
 
-# Rows of a side that may be broadcast; with the narrow rows used here
-# (ids, names, terms) this stays well below the executors' broadcast limits.
-BROADCAST_MAX_ROWS = 200_000
+# Measured size of a side that may be broadcast. Its hash table takes a few
+# times that in every executor, well below the limits of Spark's broadcasts.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+# What a row of a hash table takes besides its values.
+_ROW_BYTES = 16
 
 
 def small_side(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False
+    df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, materialize: bool = False
 ) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+    """``df`` marked for broadcast if its values take at most ``max_bytes``.
 
     With ``materialize`` the side is first written to the checkpoint folder,
-    so the count and every later use read the stored rows instead of
+    so the measurement and every later use read the stored rows instead of
     computing them again.
     """
     if materialize:
         df = materialized(df)
-    if fits(df, max_rows):
+    if measured_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 
@@ -40,6 +44,15 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows (stops counting beyond)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of all values of ``df``; nested values count as their text form."""
+    size = F.lit(_ROW_BYTES)
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size = size + F.coalesce(F.octet_length(value), F.lit(0))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size = size + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+        else:
+            size = size + F.lit(8)
+    return df.agg(F.sum(size.cast("bigint"))).first()[0] or 0
