@@ -18,10 +18,10 @@ def test_spread_only_narrow_inputs(spark):
 
 
 def test_small_side_broadcasts_within_the_bound(spark):
-    assert "BroadcastHashJoin" in _join_plan(spark, small_side(spark.range(10), max_rows=10))
-    assert "BroadcastHashJoin" not in _join_plan(spark, small_side(spark.range(11), max_rows=10))
+    assert "BroadcastHashJoin" in _join_plan(spark, small_side(spark.range(10), max_bytes=240))
+    assert "BroadcastHashJoin" not in _join_plan(spark, small_side(spark.range(11), max_bytes=240))
 
 
 def test_small_side_can_materialise(spark):
-    side = small_side(spark.range(5).selectExpr("id * 2 AS v"), max_rows=10, materialize=True)
+    side = small_side(spark.range(5).selectExpr("id * 2 AS v"), max_bytes=240, materialize=True)
     assert sorted(r.v for r in side.collect()) == [0, 2, 4, 6, 8]

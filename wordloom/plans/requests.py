@@ -16,7 +16,7 @@ from wordloom.functions.ordering import ranked_top
 from wordloom.functions.query import pieces_column
 from wordloom.functions.records import parse_records
 from wordloom.operators import weighting
-from wordloom.operators.joins import fits, materialized, small_side
+from wordloom.operators.joins import BROADCAST_MAX_BYTES, materialized, measured_bytes, small_side
 from wordloom.plans import exports as export_plans, files as file_plans, sql_parts
 from wordloom.sources import corpus
 
@@ -133,11 +133,11 @@ def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged request: ``(request_id, doc, score)`` with the sum of
     the named index's values over the request's pieces, repeats counted."""
     # The pieces are stored once: they feed the term filter and the join. When
-    # their row count allows, they are broadcast, so the join, whose output
+    # their measured size allows, they are broadcast, so the join, whose output
     # is far larger than either input, runs in the index's partitions instead
     # of in the few partitions that the small inputs' shuffle would give.
     pieces = materialized(request_pieces(unique_requests(requests_table(spark, folder))))
-    broadcast_pieces = fits(pieces)
+    broadcast_pieces = measured_bytes(pieces) <= BROADCAST_MAX_BYTES
     wanted = small_side(pieces.select("index_key", "term").distinct(), materialize=True)
     live_terms = small_side(wanted.filter(F.col("index_key") == LIVE).select("term"))
     index = _live_index_for(spark, folder, live_terms).unionByName(
