@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -33,10 +34,13 @@ from wordloom.llm.words import runs
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# The split pattern that the vocabulary was made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern that the vocabulary was made with. White space is Unicode's,
+# which \s adds four control characters to in Python.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(
+    r"\s", r"\p{White_Space}"
+).replace(r"\S", r"\P{White_Space}")
 
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 150_000
 
 _BYTE_CHARS = {b: 0x100 + b for b in range(256)}
 
@@ -93,10 +97,9 @@ def sentencepiece_model(vocabulary: list[bytes]) -> bytes:
 
 
 class Codec:
-    """Encodes texts to ids and back."""
+    """Encodes texts to ids."""
 
     def __init__(self, vocabulary: list[bytes]):
-        self.vocabulary = vocabulary
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(vocabulary))
         self.split = regex.compile(SPLIT_PATTERN).findall
         # A part that is a token itself is that token, whatever merges lead to.
@@ -110,18 +113,15 @@ class Codec:
 
     def encode(self, text: str) -> np.ndarray:
         parts = self.split(text)
-        new = list(set(parts) - self.known.keys())
+        new = [p for p in set(parts) if p not in self.known]
         if new:
             if len(self.known) + len(new) > REMEMBERED_PARTS:
                 self.known = dict(self.whole)
-                new = list(set(parts) - self.known.keys())
+                new = [p for p in set(parts) if p not in self.known]
             found = self.pieces.encode([as_characters(p.encode()) for p in new], num_threads=1)
             self.known.update(zip(new, found))
         return np.fromiter(chain.from_iterable(map(self.known.__getitem__, parts)), dtype=np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.vocabulary.__getitem__, ids.tolist()))
-
 
 def _columns(docs: DataFrame, without: str) -> str:
     return "".join(
@@ -153,13 +153,14 @@ def encode_texts(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
 def decode_ids(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
     """``encoded`` with the column ``decoded``: the bytes that ``ids`` stand for."""
 
+    def as_bytes(ids: np.ndarray) -> bytes:
+        return b"".join(map(vocabulary.__getitem__, ids.tolist()))
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("ids")
-            decoded = [
-                b"".join(map(vocabulary.__getitem__, ids.values.to_pylist())) if ids.is_valid else None
-                for ids in lists
-            ]
+            lists = pc.fill_null(batch.column("ids"), [])
+            ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
+            decoded = [as_bytes(ids[a:b]) for a, b in zip(ends, ends[1:])]
             yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
     return encoded.mapInArrow(decode, _columns(encoded, "") + "decoded binary")

@@ -54,9 +54,9 @@ PIVOTS = 32
 
 # Shingles that a task looks at together when it counts common ones, how often
 # one must occur among them, and how many of all are kept.
-COUNT_BLOCK = 4_000_000
-LEAST_COMMON = 4
-MAX_COMMON = 500_000
+COUNT_BLOCK = 1_000_000
+LEAST_COMMON = 3
+MAX_COMMON = 300_000
 
 
 def shingle_lists(run: Run, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:

@@ -122,7 +122,8 @@ def _places(profiles: list[tuple[str, int, int]], size: int):
 
 
 def identify_language(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
-    """All columns of ``docs`` but ``text``, with ``lang_pred`` and ``score``.
+    """All columns of ``docs`` but ``text``, with ``lang_pred`` and ``score``,
+    which replace columns of these names.
 
     The score is the runner-up's share of the two best distances, from 0.5 for
     a tie to 1 for a perfect match; with one known language it is the part of
@@ -130,7 +131,7 @@ def identify_language(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_
     """
     # At most ``size`` n-grams for every language reach the driver.
     langs, grams, places = _places([tuple(r) for r in profiles.collect()], size)
-    rest = [f for f in docs.schema.fields if f.name != "text"]
+    rest = [f for f in docs.schema.fields if f.name not in ("text", "lang_pred", "score")]
 
     def nearest(keys: np.ndarray) -> tuple[str, float]:
         if not len(keys) or not langs:

@@ -84,17 +84,25 @@ def grams(run: Run) -> tuple[np.ndarray, np.ndarray]:
     return keys[places[pad:]], run.borders
 
 
+def _added(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several tables of sorted grams and counts as one."""
+    keys, place = np.unique(np.concatenate([k for k, _ in tables]), return_inverse=True)
+    return keys, np.bincount(place, weights=np.concatenate([n for _, n in tables])).astype(np.int64)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << (SYMBOL_BITS * ORDER), dtype=np.int64)
+    tables = []
     for batch in batches:
         for run in runs(batch.column(0)):
-            keys, _ = grams(run)
-            found, counts = np.unique(keys, return_counts=True)
-            total[found] += counts
-    keys = np.flatnonzero(total)
-    for at in range(0, len(keys), 100_000):
-        part = keys[at : at + 100_000]
-        yield pa.RecordBatch.from_pydict({"gram": part.astype(np.int32), "n": total[part]})
+            tables.append(np.unique(grams(run)[0], return_counts=True))
+            if len(tables) == 16:
+                tables = [_added(tables)]
+    if tables:
+        keys, counts = _added(tables)
+        for at in range(0, len(keys), 100_000):
+            yield pa.RecordBatch.from_pydict(
+                {"gram": keys[at : at + 100_000].astype(np.int32), "n": counts[at : at + 100_000]}
+            )
 
 
 def count_grams(docs: DataFrame) -> DataFrame:

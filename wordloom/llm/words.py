@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at a time; the temporary arrays take about 40 times that.
-RUN_BYTES = 2_000_000
+RUN_BYTES = 1_000_000
 
 # An odd multiplier one more than twice an odd number, so that differences
 # between words do not vanish in the powers taken modulo 2**64.
