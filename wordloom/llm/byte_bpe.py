@@ -30,6 +30,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.llm.tables import small_batches
 from wordloom.llm.words import runs
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -131,6 +132,7 @@ def _columns(docs: DataFrame, without: str) -> str:
 
 def encode_texts(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
     """All columns of ``docs`` with ``text`` replaced by ``ids``."""
+    small_batches(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(vocabulary)

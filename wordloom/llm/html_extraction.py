@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.tables import stored
+from wordloom.llm.tables import small_batches, stored
 from wordloom.llm.url_filter import url_host
 from wordloom.operators.joins import small_side
 
@@ -210,6 +210,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The winning paths go to the pages while their measured size allows it;
     beyond that pages are shuffled by host.
     """
+    small_batches(pages.sparkSession)
     winners = small_side(
         stored(host_paths(pages), "host-paths").select(F.col("host").alias("_host"), F.col("path").alias("_path"))
     )

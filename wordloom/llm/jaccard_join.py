@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm.components import connected_components
-from wordloom.llm.tables import stored, text_key
+from wordloom.llm.tables import small_batches, stored, text_key
 from wordloom.llm.words import Run, mixed, runs, windows, words
 from wordloom.operators.joins import small_side
 
@@ -52,6 +52,9 @@ THRESHOLD = 85
 LEAF = 256
 PIVOTS = 32
 
+# Ranges of shingle hashes for each shuffle partition; one range is in memory at a time.
+PARTS_PER_TASK = 4
+
 # Shingles that a task looks at together when it counts common ones, how often
 # one must occur among them, and how many of all are kept.
 COUNT_BLOCK = 1_000_000
@@ -197,7 +200,7 @@ def rare_shingles(docs: DataFrame, common: tuple, size: int, threshold: int) ->
     several nodes share, packed by node. Shingles of one node alone fill its
     boundary first: a document with many of them can't link to any other.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pack(rows: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
@@ -509,6 +512,7 @@ def near_duplicate_classes(
     docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int = THRESHOLD
 ) -> DataFrame:
     """``(doc_id, text_key, n_shingles, component_id)`` of every row of ``docs``."""
+    small_batches(docs.sparkSession)
     common = common_shingles(docs, size)
     nodes = stored(document_nodes(docs, common, size, threshold), "shingle-sets")
     tails = nodes.filter("node IS NOT NULL").select("node", F.explode("tail").alias("shingle"))

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.llm.tables import small_batches
 from wordloom.llm.words import Run, runs
 
 PROFILE_SIZE = 400
@@ -129,6 +130,7 @@ def identify_language(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_
     a tie to 1 for a perfect match; with one known language it is the part of
     the largest possible distance that is left.
     """
+    small_batches(docs.sparkSession)
     # At most ``size`` n-grams for every language reach the driver.
     langs, grams, places = _places([tuple(r) for r in profiles.collect()], size)
     rest = [f for f in docs.schema.fields if f.name not in ("text", "lang_pred", "score")]

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.tables import stored, text_key
+from wordloom.llm.tables import small_batches, stored, text_key
 from wordloom.operators.joins import small_side
 
 MIN_CHARS = 20
@@ -173,6 +173,7 @@ def line_bitmaps(
     ``docs`` has ``doc_id`` and ``text``. ``_kept_lines`` is a zlib-compressed bitmap
     with one bit per line, 1 where the line stays; lines beyond its end stay.
     """
+    small_batches(docs.sparkSession)
     lines = stored(
         docs.select(
             F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"),

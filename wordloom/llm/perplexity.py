@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.tables import text_key
+from wordloom.llm.tables import small_batches, text_key
 from wordloom.llm.words import Run, Words, runs, windows, words
 from wordloom.operators.joins import materialized
 
@@ -268,6 +268,7 @@ def text_statistics(docs: DataFrame, model: KneserNey | None = None) -> DataFram
     half of their words in repeated windows. Without ``model``, one is fitted
     to ``docs`` itself.
     """
+    small_batches(docs.sparkSession)
     model = model or fit_model(docs)
     return (
         docs.select(

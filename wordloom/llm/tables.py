@@ -13,6 +13,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Python workers get few rows at a time, since texts can be long.
+
+    Spark's default of 10,000 rows a batch takes tens of megabytes in both the
+    JVM and the worker for every running task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once below the session's shared folder and read from there.
 

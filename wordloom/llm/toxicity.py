@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.llm.tables import small_batches
 from wordloom.llm.words import Run, mixed, runs, words
 
 MAX_TOXIC = 6_000
@@ -164,6 +165,7 @@ def fit_model(docs: DataFrame, toxic_ids: DataFrame, prior: float):
 
 def score_toxicity(docs: DataFrame, model) -> DataFrame:
     """``(doc_id, score)`` for every row of ``docs``, from 0 to 1."""
+    small_batches(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.full(1 << FEATURE_BITS, np.nan, dtype=np.float32)
