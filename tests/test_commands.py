@@ -89,3 +89,15 @@ def test_command_line_index_and_search(folder, scratch):
                 lines += fh.read().splitlines()
     got = {line.split("\t")[0]: float(line.split("\t")[1]) for line in lines}
     assert got == pytest.approx({"a.txt": 0.964536, "b.txt": 0.602060}, abs=1e-6)
+
+
+def test_subfolder_named_like_a_partition_hides_no_file(spark, scratch):
+    from wordloom.sources.corpus import text_file_corpus, text_file_documents
+
+    folder = os.path.join(scratch, "in put+1")
+    os.makedirs(os.path.join(folder, "lang=en"))
+    for name in ("a b.txt", "c+d.txt", "empty.txt", "lang=en/nested.txt"):
+        with open(os.path.join(folder, name), "w") as file:
+            file.write("" if "empty" in name else "words\n")
+    assert {r.doc for r in text_file_corpus(spark, folder).collect()} == {"a b.txt", "c+d.txt"}
+    assert {r.doc for r in text_file_documents(spark, folder).collect()} == {"a b.txt", "c+d.txt", "empty.txt"}

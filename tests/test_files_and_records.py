@@ -123,3 +123,11 @@ def test_unique_rows_removes_only_exact_copies(spark):
     assert sorted(tuple(r) for r in kept) == sorted(
         [(1, 0, "a"), (2, 0, "b"), (2, 0, "c"), (3, 5, None)], key=str
     )
+
+
+def test_only_decimal_numbers_are_values(spark):
+    from wordloom.functions.records import parse_records
+
+    values = ["1", "2.5E-4", "NaN", "1.0d", "Infinity", ""]
+    rows = spark.createDataFrame([(f"t#####d\t{v}",) for v in values], "record string")
+    assert [r.status for r in parse_records(rows).collect()] == ["ok", "ok"] + ["bad_value"] * 4

@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("index")
     p.add_argument("output")
     p.add_argument("words", nargs="+")
+    p.add_argument("--also", action="append", default=[], metavar="INDEX", help="another index to search with it")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"wordloom-{args.command}")
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
             spark, inputs, weights_out, index_out, "real" if args.real else "floor", args.n_docs
         )
     else:
-        commands.search(spark, [args.index], args.output, args.words)
+        commands.search(spark, [args.index, *args.also], args.output, args.words)
     spark.stop()
     return 0
 

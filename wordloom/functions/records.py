@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # Separator between term and document inside the key of a stored record.
 KEY_DELIMITER = "#####"
 
+# A value is a decimal number; names such as NaN and type suffixes are none.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 STATUSES = ("ok", "no_tab", "no_delimiter", "bad_value")
 
 
@@ -28,13 +31,13 @@ def record_fields(record: Column) -> dict[str, Column]:
 
     Plain string functions find the last tab and the last delimiter
     (``substring_index`` with a negative count searches from the right), so
-    parsing stays in generated code without regular expressions.
+    parsing stays in generated code; only the value is held against a pattern.
     """
     value_text = F.substring_index(record, "\t", -1)
     key = record.substr(F.lit(1), F.length(record) - F.length(value_text) - 1)
     doc = F.substring_index(key, KEY_DELIMITER, -1)
     term = key.substr(F.lit(1), F.length(key) - F.length(doc) - len(KEY_DELIMITER))
-    number = value_text.try_cast("double")
+    number = F.when(value_text.rlike(NUMBER_PATTERN), value_text.try_cast("double"))
     status = (
         F.when(~record.contains("\t"), "no_tab")
         .when(~key.contains(KEY_DELIMITER), "no_delimiter")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.counting import document_frequency, term_frequency
+from wordloom.operators.joins import small_side
 
 DIVISIONS = ("floor", "real")
 
@@ -54,8 +55,9 @@ def tfidf(weights: DataFrame, idf_table: DataFrame) -> DataFrame:
     """``(term, doc, tfidf)`` with ``tfidf = wf * idf(term)``; no length normalisation.
 
     An equi-join on term: both sides are shuffled by term unless one is small
-    enough at run time for adaptive execution to broadcast it. A very common
-    term makes one join partition large; adaptive skew handling splits it.
+    enough at run time for adaptive execution to broadcast it. The partition of
+    a very common term is split only if both sides are plain tables, as in
+    :func:`index_from_stored_weights`.
     """
     return weights.join(idf_table.select("term", "idf"), "term").select(
         "term", "doc", (F.col("wf") * F.col("idf")).alias("tfidf")
@@ -70,6 +72,19 @@ def index_from_weights(
     return tfidf(weights, idf(document_frequency(weights, "wf"), n_docs, division))
 
 
+def index_from_stored_weights(
+    weights: DataFrame, n_docs: DataFrame, division: str = "floor"
+) -> DataFrame:
+    """Same index as :func:`index_from_weights`, for weights read from storage.
+
+    The IDF table is stored first. It is broadcast if its measured size allows
+    it; otherwise both join sides are plain shuffles, and adaptive execution
+    splits the partition of a term that almost every document has.
+    """
+    idf_table = idf(document_frequency(weights, "wf"), n_docs, division).select("term", "idf")
+    return tfidf(weights, small_side(idf_table, materialize=True))
+
+
 def index_from_weights_window(
     weights: DataFrame, n_docs: DataFrame, division: str = "floor"
 ) -> DataFrame:

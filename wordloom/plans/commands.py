@@ -61,7 +61,7 @@ def build_index(
         size = corpus.text_file_size(spark, paths)
     else:
         size = spark.createDataFrame([(int(n_docs),)], "n_docs bigint")
-    index = weighting.index_from_weights(weights, size, division)
+    index = weighting.index_from_stored_weights(weights, size, division)
     staging = f"{index_out.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     textfiles.write_matrix_text(spark, index.withColumnRenamed("tfidf", "value"), staging)
     fs.rename(spark, staging, index_out)

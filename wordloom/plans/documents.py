@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.ordering import global_top, ranked_top
+from wordloom.functions.query import require_pieces
 from wordloom.functions.text import LINE_BREAK_PATTERN, split_lines
 from wordloom.operators import counting, search as search_ops, sketches, weighting
 from wordloom.plans import sql_parts
+from wordloom.operators.joins import materialized
 from wordloom.operators.tokenize import tokenize_text
 from wordloom.session import new_work_dir
 from wordloom.sources import corpus, textfiles
@@ -81,14 +83,20 @@ def idf_real(spark: SparkSession, folder: str) -> DataFrame:
     return _idf(spark, folder, "real")
 
 
+def _whole_index(spark: SparkSession, folder: str, division: str) -> DataFrame:
+    """The index of all terms, from weights that are stored first."""
+    weights = materialized(counting.term_frequency(_counts(spark, folder)))
+    return weighting.index_from_stored_weights(weights, _n_docs(spark, folder), division)
+
+
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weights with integer-division IDF: ``(term, doc, tfidf)``."""
-    return _index(spark, folder, "floor")
+    return _whole_index(spark, folder, "floor")
 
 
 def tfidf_real(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weights with real-division IDF: ``(term, doc, tfidf)``."""
-    return _index(spark, folder, "real")
+    return _whole_index(spark, folder, "real")
 
 
 def posting_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +170,7 @@ def top_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
 
 def document_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Each document's ``k`` highest TF-IDF terms: ``(doc, rank, term, tfidf)``."""
-    index = _index(spark, folder, "floor")
+    index = _whole_index(spark, folder, "floor")
     return ranked_top(index, "doc", "tfidf", "term", k).select(
         "doc", "rank", "term", "tfidf"
     )
@@ -188,6 +196,7 @@ def search_stored_index(
 ) -> DataFrame:
     """Build the stored index of the documents table, then answer the query
     from the stored index alone: ``(doc, score)``."""
+    require_pieces(words)
     out = out or new_work_dir(spark, "documents-index")
     build_stored_index(
         spark, _counts(spark, folder), _n_docs(spark, folder), out, division="floor"

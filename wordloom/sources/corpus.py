@@ -7,6 +7,7 @@ whatever position columns the source has.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import split_lines, strip_leading_bom
 from wordloom.operators.joins import small_side
+from wordloom.sources import fs
 
 # Input folders whose files make up the corpus, and the folder of deliveries
 # that replace or add documents later.
@@ -206,19 +208,37 @@ def _decoded_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
+def _one_slash(uri: str) -> str:
+    """A URI with one slash after a scheme without host, as both spellings occur."""
+    return re.sub(r"^([a-z][a-z0-9+.-]*):/{3}", r"\1:/", uri)
+
+
+def _read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Lines of all files at or below ``paths``, and the places that these name.
+
+    Subfolders are read as well and filtered by the callers: otherwise a
+    subfolder named like ``lang=en`` would count as a table partition and hide
+    the files next to it.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths)
+    return lines, [_one_slash(p) for p in fs.input_places(spark, paths)]
+
+
 def text_file_corpus(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read text files (folders, globs, compressed files) into ``(doc, line)``.
 
-    Hidden files (``_`` or ``.``) and subfolders are skipped by the reader's
-    default non-recursive listing; the document is the file's base name, so
-    equal names from several folders form one document. Invalid UTF-8 bytes
-    become U+FFFD and a leading byte-order mark is dropped.
+    Hidden files (``_`` or ``.``) and files in subfolders are skipped; the
+    document is the file's base name, so equal names from several folders form
+    one document. Invalid UTF-8 bytes become U+FFFD and a leading byte-order
+    mark is dropped.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    lines, places = _read_text_files(spark, paths)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, "^([a-z][a-z0-9+.-]*):/{3}", "$1:/")
+    top_level = path.isin(places) | F.regexp_replace(path, "/[^/]*$", "").isin(places)
     # The line reader already drops a byte-order mark at the start of a file.
-    return spark.read.text(paths).select(
-        _decoded_file_name().alias("doc"), F.col("value").alias("line")
-    )
+    return lines.filter(top_level).select(_decoded_file_name().alias("doc"), F.col("value").alias("line"))
 
 
 def text_file_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -228,9 +248,9 @@ def text_file_documents(spark: SparkSession, paths: str | Sequence[str]) -> Data
     Empty files produce no line, so the names come from the reader's file
     listing, which Spark builds on the driver anyway when it plans the scan.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    listed = spark.read.text(paths).inputFiles()
-    names = sorted({unquote(f.rstrip("/").rsplit("/", 1)[-1]) for f in listed})
+    lines, places = _read_text_files(spark, paths)
+    listed = [_one_slash(unquote(f)) for f in lines.inputFiles()]
+    names = sorted({f.rsplit("/", 1)[-1] for f in listed if f in places or f.rsplit("/", 1)[0] in places})
     return spark.createDataFrame([(n,) for n in names], "doc string")
 
 

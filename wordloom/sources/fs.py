@@ -22,6 +22,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def input_places(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Qualified names of the folders and files that ``paths`` (or globs) name."""
+    places = []
+    for path in paths:
+        fs, jpath = _fs_and_path(spark, path)
+        found = fs.globStatus(jpath)
+        if not found:
+            raise FileNotFoundError(f"no such input: {path}")
+        places += [fs.makeQualified(status.getPath()).toString() for status in found]
+    return places
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True if ``path`` is a folder whose Spark write job finished (``_SUCCESS``)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

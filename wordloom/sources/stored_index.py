@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.operators.counting import term_frequency
-from wordloom.operators.weighting import index_from_weights
+from wordloom.operators.weighting import index_from_stored_weights
 from wordloom.sources import fs
 
 
@@ -40,7 +40,7 @@ def store_index(
 ) -> None:
     """Weight the stored weights by IDF and write the index sorted by term."""
     weights = spark.read.parquet(weights_path(root))
-    index = index_from_weights(weights, n_docs, division)
+    index = index_from_stored_weights(weights, n_docs, division)
     index.orderBy("term", "doc").write.mode("errorifexists").parquet(index_path(root))
 
 
