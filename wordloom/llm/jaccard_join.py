@@ -173,15 +173,17 @@ def document_nodes(docs: DataFrame, common: tuple, size: int, threshold: int) ->
 
 
 def _packed(part: np.ndarray, columns: dict[str, np.ndarray], parts: int) -> pa.RecordBatch:
-    """One row for each part, with its share of every column as bytes."""
+    """One row for each part that has any values, with its share of every column
+    as bytes."""
     order = np.argsort(part, kind="stable")
     ends = np.searchsorted(part[order], np.arange(parts + 1))
+    filled = np.flatnonzero(np.diff(ends))
     columns = {name: values[order] for name, values in columns.items()}
     return pa.RecordBatch.from_pydict(
         {
-            "part": pa.array(range(parts), pa.int32()),
+            "part": pa.array(filled, pa.int32()),
             **{
-                name: pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+                name: pa.array([values[ends[i] : ends[i + 1]].tobytes() for i in filled], pa.binary())
                 for name, values in columns.items()
             },
         }
@@ -200,7 +202,8 @@ def rare_shingles(docs: DataFrame, common: tuple, size: int, threshold: int) ->
     several nodes share, packed by node. Shingles of one node alone fill its
     boundary first: a document with many of them can't link to any other.
     """
-    parts = PARTS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    node_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_TASK * node_parts
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pack(rows: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
@@ -259,9 +262,9 @@ def rare_shingles(docs: DataFrame, common: tuple, size: int, threshold: int) ->
         return pa.Table.from_batches(
             [
                 _packed(
-                    (node[kept] % parts).astype(np.int32),
+                    (node[kept] % node_parts).astype(np.int32),
                     {"shingle": shingle[kept], "node": node[kept], "slack": slack[kept], "held": held[kept]},
-                    parts,
+                    node_parts,
                 )
             ]
         )
