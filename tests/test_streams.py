@@ -4,7 +4,7 @@ made up for the test)."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from wordloom.streaming import corpus as corpus_stream
 from wordloom.streaming import requests as request_stream
@@ -87,3 +87,41 @@ def test_hourly_volume_drops_late_rows_and_copies(spark, scratch):
         for r in spark.read.parquet(out).collect()
     )
     assert got == [(0, "idx", 1), (0, "live", 1), (1, "live", 1), (2, "live", 1)]
+
+
+@pytest.mark.parametrize("first", [(1, "/c/main", "_hid", 1), (1, "/c/main", "empty.txt", 1)])
+def test_index_build_goes_on_after_a_batch_without_terms(spark, scratch, first):
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    lines = spark.createDataFrame([(2, 0, "spark")], LINES_SCHEMA)
+
+    def stream():
+        return spark.readStream.schema(FILES_SCHEMA).parquet(landing)
+
+    _land(spark, [_entry(*first)], FILES_SCHEMA, landing, "s1", 1000)
+    _run(corpus_stream.start_index_build, stream(), lines, out, ckpt)
+    assert corpus_stream.current_index(spark, out).count() == 0
+    _land(spark, [_entry(2, "/c/main", "a.txt", 2)], FILES_SCHEMA, landing, "s2", 2000)
+    _run(corpus_stream.start_index_build, stream(), lines, out, ckpt)
+    assert [(r.term, r.doc) for r in corpus_stream.current_index(spark, out).collect()] == [("spark", "a.txt")]
+
+
+def test_search_answers_each_request_once(spark, scratch):
+    landing, index, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "index", "out", "ckpt"))
+    postings = [("live", "run", "a", 1.0), ("live", "fast", "a", 0.5), ("live", "run", "b", 2.0), ("old", "run", "c", 4.0)]
+    request_stream.store_search_index(
+        spark.createDataFrame(postings, "index_key string, term string, doc string, value double"), index
+    )
+
+    def stream():
+        return spark.readStream.schema(LOG_SCHEMA).parquet(landing)
+
+    _land(spark, [(1, T0, T0, "u", None, ["zz"])], LOG_SCHEMA, landing, "s1", 1000)
+    _run(request_stream.start_search, stream(), index, out, ckpt)
+    assert request_stream.answers(spark, out).count() == 0
+    again = (2, T0, T0, "u", None, ["RUN,fast"])
+    _land(spark, [again, (3, T0, T0, "u", "old", ["run", "run"])], LOG_SCHEMA, landing, "s2", 2000)
+    _run(request_stream.start_search, stream(), index, out, ckpt)
+    _land(spark, [again], LOG_SCHEMA, landing, "s3", 3000)
+    _run(request_stream.start_search, stream(), index, out, ckpt)
+    got = sorted(tuple(r) for r in request_stream.answers(spark, out).collect())
+    assert got == [(2, "a", 1.5), (2, "b", 2.0), (3, "c", 8.0)]

@@ -11,7 +11,6 @@ a file's base name; every command refuses an output folder that exists.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +35,7 @@ def word_count(spark: SparkSession, paths: Sequence[str], out: str) -> None:
 def term_frequency(spark: SparkSession, paths: Sequence[str], out: str) -> None:
     fs.refuse_existing(spark, out)
     weights = counting.term_frequency(_counts(spark, paths))
-    textfiles.write_matrix_text(spark, weights.withColumnRenamed("wf", "value"), out)
+    textfiles.publish_matrix_text(spark, weights.withColumnRenamed("wf", "value"), out)
 
 
 def build_index(
@@ -49,8 +48,8 @@ def build_index(
 ) -> None:
     """Store weights, then the index computed from the stored weights.
 
-    Complete weights from a stopped run are reused. The index is written to a
-    staging folder and moved into place when complete. ``n_docs`` overrides
+    Complete weights from a stopped run are reused. Both are written to staging
+    folders and moved into place when complete. ``n_docs`` overrides
     the corpus size (by default the number of distinct visible file names).
     """
     fs.refuse_existing(spark, index_out)
@@ -62,9 +61,7 @@ def build_index(
     else:
         size = spark.createDataFrame([(int(n_docs),)], "n_docs bigint")
     index = weighting.index_from_stored_weights(weights, size, division)
-    staging = f"{index_out.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    textfiles.write_matrix_text(spark, index.withColumnRenamed("tfidf", "value"), staging)
-    fs.rename(spark, staging, index_out)
+    textfiles.publish_matrix_text(spark, index.withColumnRenamed("tfidf", "value"), index_out)
 
 
 def search(spark: SparkSession, index_paths: Sequence[str], out: str, words: Sequence[str]) -> None:

@@ -21,6 +21,7 @@ from wordloom.operators.counting import log_weight
 from wordloom.plans import sql_parts
 from wordloom.session import new_work_dir
 from wordloom.sources import corpus, fs, textfiles
+from wordloom.sources.partitions import read_partitions, replace_partitions
 
 # Default exports of the example archive.
 WEIGHTS_EXPORT = "weights_2026_10"
@@ -115,8 +116,8 @@ def exports_to_table(
 ) -> DataFrame:
     """Load exports into one typed table partitioned by export name.
 
-    Only the partitions of the loaded exports are replaced (dynamic partition
-    overwrite), so loading an export again never duplicates it. Malformed
+    Only the partitions of the loaded exports are replaced, so loading an export
+    again never duplicates it and leaves no record of its earlier state. Malformed
     records go to ``<table>_quarantine``. Returns the table read back.
     """
     table = table or new_work_dir(spark, "exports-table")
@@ -130,21 +131,15 @@ def exports_to_table(
         .join(F.broadcast(kinds), "export_name", "left")
         .select("part_file", "line_no", "kind", "term", "doc", "value", "export_name")
     )
-    (
-        good.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_name")
-        .parquet(table)
+    malformed = parsed.filter(F.col("status") != "ok").select(
+        "part_file", "line_no", "status", "record", "export_name"
     )
-    (
-        parsed.filter(F.col("status") != "ok")
-        .select("part_file", "line_no", "status", "record", "export_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_name")
-        .parquet(table.rstrip("/") + "_quarantine")
-    )
-    return spark.read.parquet(table).select(
+    loaded = source.select("export_name")
+    if names:
+        loaded = spark.createDataFrame([(name,) for name in names], "export_name string")
+    replace_partitions(good, loaded, table, "export_name")
+    replace_partitions(malformed, loaded, table.rstrip("/") + "_quarantine", "export_name")
+    return read_partitions(spark, table, "term").select(
         "export_name", "part_file", "line_no", "kind", "term", "doc", "value"
     )
 

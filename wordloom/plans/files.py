@@ -44,16 +44,16 @@ def listing_counts(
 ) -> DataFrame:
     """Term counts ``(term, doc, tf)`` of the documents of a folder listing.
 
-    Lines are tokenized where they were read and counted per file with
-    map-side combining, so only partial counts are shuffled, never line text.
-    Document names are attached to those per-file counts (one row per term
-    and file), which also drops files the scan does not read; files sharing a
-    base name are then summed into one document. ``file_lines`` may pass in
+    Lines of other files are dropped first. The rest are tokenized where they were
+    read and counted per file with map-side combining, so only partial counts are
+    shuffled, never line text. Document names are attached to those per-file counts
+    (one row per term and file); files sharing a base name are then summed into one
+    document. ``file_lines`` may pass in
     the result of :func:`corpus.listing_file_lines` when a job already has it.
     """
     entries = small_side(corpus.listing_entries(files, folders).select("file_id", "doc"))
     if file_lines is None:
-        file_lines = corpus.listing_file_lines(lines)
+        file_lines = corpus.listing_file_lines(corpus.lines_of(lines, entries))
     per_file = counting.doc_word_count(
         tokenize_lines(file_lines, doc_col="file_id")
     ).withColumnRenamed("doc", "file_id")
@@ -121,7 +121,7 @@ def doc_stats(spark: SparkSession, folder: str) -> DataFrame:
     entries = small_side(corpus.listing_entries(files).select("file_id", "doc"))
     docs = entries.groupBy("doc").agg(F.count(F.lit(1)).alias("n_files"))
     lines = lines_table(spark, folder)
-    file_lines = corpus.listing_file_lines(lines)
+    file_lines = corpus.listing_file_lines(corpus.lines_of(lines, entries))
     line_stats = (
         file_lines.groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("n"))

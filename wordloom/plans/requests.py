@@ -129,14 +129,31 @@ def searchable_index(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def batch_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer every logged request: ``(request_id, doc, score)`` with the sum of
-    the named index's values over the request's pieces, repeats counted."""
+def distinct_queries(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(request_id, query)`` and ``(query, index_key, term)``: requests that ask one
+    index for the same pieces, in any order, share a query number."""
+    asked = materialized(
+        with_index_key(requests)
+        .select("request_id", "index_key", F.array_sort(pieces_column(F.col("words"))).alias("terms"))
+        .filter(F.size("terms") > 0)
+    )
+    # Numbers are given once and stored with the queries.
+    queries = small_side(
+        asked.select("index_key", "terms").distinct().withColumn("query", F.monotonically_increasing_id()),
+        materialize=True,
+    )
+    asking = asked.join(queries, ["index_key", "terms"]).select("request_id", "query")
+    return asking, queries.select("query", "index_key", F.explode("terms").alias("term"))
+
+
+def score_queries(spark: SparkSession, folder: str, queries: DataFrame) -> DataFrame:
+    """``(query, doc, score)``: the sum of the named index's values over a query's
+    pieces, repeats counted."""
     # The pieces are stored once: they feed the term filter and the join. When
     # their measured size allows, they are broadcast, so the join, whose output
     # is far larger than either input, runs in the index's partitions instead
     # of in the few partitions that the small inputs' shuffle would give.
-    pieces = materialized(request_pieces(unique_requests(requests_table(spark, folder))))
+    pieces = materialized(queries)
     broadcast_pieces = measured_bytes(pieces) <= BROADCAST_MAX_BYTES
     wanted = small_side(pieces.select("index_key", "term").distinct(), materialize=True)
     live_terms = small_side(wanted.filter(F.col("index_key") == LIVE).select("term"))
@@ -151,7 +168,15 @@ def batch_search(spark: SparkSession, folder: str) -> DataFrame:
         hits = index.join(F.broadcast(pieces), ["index_key", "term"])
     else:
         hits = index.join(pieces, ["index_key", "term"])
-    return hits.groupBy("request_id", "doc").agg(F.sum("value").alias("score"))
+    return hits.groupBy("query", "doc").agg(F.sum("value").alias("score"))
+
+
+def batch_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every logged request: ``(request_id, doc, score)``. Each distinct query
+    is scored once."""
+    asking, queries = distinct_queries(unique_requests(requests_table(spark, folder)))
+    scores = score_queries(spark, folder, queries)
+    return scores.join(small_side(asking), "query").select("request_id", "doc", "score")
 
 
 def query_term_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,8 +215,19 @@ def query_term_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Each request's ``k`` best documents: ``(request_id, rank, doc, score)``."""
-    return ranked_top(batch_search(spark, folder), "request_id", "score", "doc", k).select(
-        "request_id", "rank", "doc", "score"
+    asking, queries = distinct_queries(unique_requests(requests_table(spark, folder)))
+    best = ranked_top(score_queries(spark, folder, queries), "query", "score", "doc", k)
+    return best.join(small_side(asking), "query").select("request_id", "rank", "doc", "score")
+
+
+def found_terms(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
+    """Those of the wanted ``(index_key, term)`` that occur in their index."""
+    live_terms = small_side(wanted.filter(F.col("index_key") == LIVE).select("term"))
+    live = file_plans.counts(spark, folder).join(live_terms, "term", "left_semi")
+    return (
+        live.select(F.lit(LIVE).alias("index_key"), "term")
+        .unionByName(_export_indexes_for(spark, folder, wanted).select("index_key", "term"))
+        .distinct()
     )
 
 
@@ -199,7 +235,10 @@ def zero_result_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests that answer nothing, with the reason: ``empty_query``,
     ``unknown_index`` or ``no_match``."""
     requests = with_index_key(unique_requests(requests_table(spark, folder)))
-    answered = batch_search(spark, folder).select("request_id").distinct()
+    pieces = materialized(request_pieces(unique_requests(requests_table(spark, folder))))
+    wanted = small_side(pieces.select("index_key", "term").distinct(), materialize=True)
+    answered = pieces.join(found_terms(spark, folder, wanted), ["index_key", "term"], "left_semi")
+    answered = answered.select("request_id").distinct()
     known = searchable_indexes(spark, folder).withColumn("known", F.lit(True))
     unanswered = requests.join(answered, "request_id", "left_anti").join(
         F.broadcast(known), "index_key", "left"

@@ -151,6 +151,11 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return unique_rows(lines, [F.col("file_id"), F.col("byte_offset")])
 
 
+def lines_of(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Only the lines of the files in ``entries``, before any work on their text."""
+    return lines.join(entries.select("file_id"), "file_id", "left_semi")
+
+
 def listing_corpus(
     files: DataFrame,
     lines: DataFrame,
@@ -165,7 +170,7 @@ def listing_corpus(
     """
     entries = small_side(listing_entries(files, folders).select("file_id", "doc"))
     return (
-        unique_lines(lines)
+        unique_lines(lines_of(lines, entries))
         .join(entries, "file_id")
         .select(
             "doc",

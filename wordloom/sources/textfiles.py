@@ -10,10 +10,13 @@ of a double produces.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.records import KEY_DELIMITER, parse_records
+from wordloom.sources import fs
 
 # Separator between key and value of a stored record.
 VALUE_SEPARATOR = "\t"
@@ -61,6 +64,15 @@ def write_matrix_text(spark: SparkSession, matrix: DataFrame, out: str) -> None:
     lines.orderBy("key").select("line").write.mode("errorifexists").text(out)
 
 
+def publish_matrix_text(spark: SparkSession, matrix: DataFrame, out: str) -> None:
+    """Write like :func:`write_matrix_text`, but give the folder its name only when
+    it is complete, so that a stopped job leaves nothing under that name."""
+    fs.refuse_existing(spark, out)
+    staging = f"{out.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    write_matrix_text(spark, matrix, staging)
+    fs.rename(spark, staging, out)
+
+
 def write_scores_text(spark: SparkSession, scores: DataFrame, out: str) -> None:
     """Write ``(doc, score)`` as ``doc<TAB>score`` lines ordered by the document
     name's bytes (not by score); refuses an existing folder."""

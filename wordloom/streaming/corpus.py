@@ -25,11 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.operators import weighting
-from wordloom.operators.joins import small_side
 from wordloom.plans.files import listing_counts
 from wordloom.sources import corpus, fs, snapshots
 
 
+# The first batches may hold no terms or no documents, so the readers state the columns.
+COUNTS_SCHEMA = "term string, doc string, tf bigint, batch_id bigint"
+NAMES_SCHEMA = "doc string, batch_id bigint"
+
+
 def counts_path(root: str) -> str:
     return f"{root.rstrip('/')}/count_deltas"
 
@@ -55,12 +59,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def _delta_step(lines: DataFrame, root: str):
     def step(entries: DataFrame, batch_id: int) -> None:
         chosen = corpus.listing_entries(entries)
-        # Only the lines of this batch's files are read further; the batch's
-        # entries are few, so their ids are broadcast after a size check.
-        ids = small_side(chosen.select("file_id"))
-        batch_lines = lines.join(ids, "file_id", "left_semi")
-        counts = listing_counts(entries, batch_lines)
-        _write_batch(counts, counts_path(root), batch_id)
+        _write_batch(listing_counts(entries, lines), counts_path(root), batch_id)
         _write_batch(chosen.select("doc").distinct(), names_path(root), batch_id)
 
     return step
@@ -70,7 +69,7 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """Term counts ``(term, doc, tf)`` of every entry received so far."""
     if not fs.exists(spark, counts_path(root)):
         return spark.createDataFrame([], "term string, doc string, tf bigint")
-    deltas = spark.read.parquet(counts_path(root))
+    deltas = spark.read.schema(COUNTS_SCHEMA).parquet(counts_path(root))
     return deltas.groupBy("term", "doc").agg(F.sum("tf").cast("bigint").alias("tf"))
 
 
@@ -78,7 +77,7 @@ def received_size(spark: SparkSession, root: str) -> DataFrame:
     """``(n_docs)``: distinct document names received so far, empty files included."""
     if not fs.exists(spark, names_path(root)):
         return spark.createDataFrame([(0,)], "n_docs bigint")
-    names = spark.read.parquet(names_path(root))
+    names = spark.read.schema(NAMES_SCHEMA).parquet(names_path(root))
     return names.agg(F.countDistinct("doc").cast("bigint").alias("n_docs"))
 
 
