@@ -44,12 +44,12 @@ def contamination(docs, items) -> dict:
     return out
 
 
-def near_duplicates(docs) -> dict:
+def near_duplicates(docs, size, threshold) -> dict:
     """doc_id -> (n_shingles, component_id)."""
     sets = {}
     for doc_id, text in docs:
         words = split_words(lower_ascii(text or ""))
-        grams = {tuple(words[i : i + 4]) for i in range(len(words) - 3)} or ({tuple(words)} if words else set())
+        grams = {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
         sets[doc_id] = grams
     parent = {d: d for d in sets}
 
@@ -68,7 +68,7 @@ def near_duplicates(docs) -> dict:
             for b in found[:i]:
                 shared[a, b] += 1
     for (a, b), n in shared.items():
-        if 100 * n >= 85 * (len(sets[a]) + len(sets[b]) - n):
+        if 100 * n >= threshold * (len(sets[a]) + len(sets[b]) - n):
             low, high = sorted((root(a), root(b)))
             parent[high] = low
     return {d: (len(grams), root(d)) for d, grams in sets.items()}

@@ -74,14 +74,14 @@ def test_lines_settled_in_many_blocks(spark, rows, monkeypatch):
     assert got == {i: d for i, (_, d, _) in plain.line_removal(docs).items()}
 
 
-@pytest.mark.parametrize("leaf", [256, 12])
-def test_near_duplicates(spark, rows, monkeypatch, leaf):
+@pytest.mark.parametrize("leaf, size, threshold", [(256, 4, 85), (12, 4, 85), (12, 5, 80)])
+def test_near_duplicates(spark, rows, monkeypatch, leaf, size, threshold):
     """With a small ``leaf`` regions are split at pivots and compared in blocks."""
     docs, _ = rows
     monkeypatch.setattr(jaccard_join, "LEAF", leaf)
     monkeypatch.setattr(jaccard_join, "PIVOTS", 4)
-    want = plain.near_duplicates(docs)
-    got = jaccard_join.near_duplicate_classes(frame(spark, docs).repartition(5)).collect()
+    want = plain.near_duplicates(docs, size, threshold)
+    got = jaccard_join.near_duplicate_classes(frame(spark, docs).repartition(5), size, threshold).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
     assert len({c for _, c in want.values()}) < len(docs) - 20
 

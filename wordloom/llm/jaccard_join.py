@@ -7,9 +7,9 @@ metric, and the join uses it on three levels:
 
 1. Single shingles are the first pivots. A document is nearer to a set of one of
    its own shingles than to any other, so it belongs to its shingles' regions;
-   the boundary that exactness needs is its rarest ``n - ceil(0.85 n) + 1``
-   shingles, since two linked documents share one of those. Regions that share a
-   document join up. Equal sets are one node from here on.
+   the boundary that exactness needs is its rarest ``n - ceil(t n) + 1`` shingles
+   for a threshold ``t``, since two linked documents share one of those. Regions
+   that share a document join up. Equal sets are one node from here on.
 2. A region of more than ``LEAF`` documents is split: some of its documents become
    pivots, and every document joins the Voronoi cell of the nearest one. What links
    to a pivot is in its class. Only documents outside the region's main class are
@@ -43,10 +43,10 @@ from wordloom.llm.tables import small_batches, stored, text_key
 from wordloom.llm.words import Run, mixed, runs, windows, words
 from wordloom.operators.joins import small_side
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 
 # Similarity in hundredths, so that set sizes are compared as whole numbers.
-THRESHOLD = 85
+THRESHOLD = 80
 
 # Documents that one task compares with each other, and pivots of a larger region.
 LEAF = 256

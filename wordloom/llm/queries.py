@@ -114,5 +114,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The class of near-duplicates that every document belongs to."""
-    return jaccard_join.near_duplicate_classes(table(spark, folder, "documents")).drop("text_key")
+    """The class of near-duplicates that every document belongs to: texts whose
+    four-word shingles are at least 85 % alike."""
+    docs = table(spark, folder, "documents")
+    return jaccard_join.near_duplicate_classes(docs, size=4, threshold=85).drop("text_key")
