@@ -17,10 +17,13 @@ strings that look like special tokens are ordinary text.
 from __future__ import annotations
 
 import base64
+import codecs
 import os
+import re
 import struct
-from collections.abc import Iterator
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +44,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
     r"\s", r"\p{White_Space}"
 ).replace(r"\S", r"\P{White_Space}")
 
+_CLASSES = (r"\p{L}", r"\p{N}", r"\p{White_Space}")
+
 REMEMBERED_PARTS = 150_000
 
-_BYTE_CHARS = {b: 0x100 + b for b in range(256)}
+_BYTE_CHARS = "".join(chr(0x100 + b) for b in range(256))
 
 
 def read_vocabulary(path: str) -> list[bytes]:
@@ -76,10 +81,10 @@ def _field(number: int, value: int | float | bytes) -> bytes:
 
 def as_characters(data: bytes) -> str:
     """Bytes as the characters that stand for them in the model."""
-    return data.decode("latin-1").translate(_BYTE_CHARS)
+    return codecs.charmap_decode(data, "strict", _BYTE_CHARS)[0]
 
 
-def sentencepiece_model(vocabulary: list[bytes]) -> bytes:
+def sentencepiece_model(vocabulary: Sequence[bytes]) -> bytes:
     """A serialised sentencepiece model whose ids are the vocabulary's ranks;
     the unknown piece that the format demands comes last."""
     unknown = len(vocabulary)
@@ -97,31 +102,60 @@ def sentencepiece_model(vocabulary: list[bytes]) -> bytes:
     return b"".join(pieces) + _field(2, trainer) + _field(3, normalizer)
 
 
+def _splitter() -> Callable[[str], list[str]]:
+    """Cuts a text by the split pattern.
+
+    Python's own expressions take less than half the time but know no character
+    classes by name, so these are spelled out as ranges. That pays for characters
+    of up to 16 bits only; texts with others are cut by the pattern as it stands.
+    """
+    short = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    pattern = SPLIT_PATTERN.replace(r"\P{White_Space}", r"[^\p{White_Space}]")
+    for name in _CLASSES:
+        # No text has the surrogates that a range over their gap would add.
+        ranges = "".join(f"\\u{ord(r[0]):04x}-\\u{ord(r[-1]):04x}" for r in regex.findall(f"{name}+", short))
+        inside = rf"(\[\^[^\]]*){re.escape(name)}"
+        pattern = re.sub(inside, lambda m: m[1] + ranges, pattern).replace(name, f"[{ranges}]")
+    split, split_any = re.compile(pattern).findall, regex.compile(SPLIT_PATTERN).findall
+    has_long = re.compile("[\U00010000-\U0010ffff]").search
+    return lambda text: split_any(text) if has_long(text) else split(text)
+
+
 class Codec:
     """Encodes texts to ids."""
 
-    def __init__(self, vocabulary: list[bytes]):
+    def __init__(self, vocabulary: Sequence[bytes]):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(vocabulary))
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.split = _splitter()
         # A part that is a token itself is that token, whatever merges lead to.
         self.whole = {}
         for rank, token in enumerate(vocabulary):
             try:
-                self.whole[token.decode()] = (rank,)
+                self.whole[token.decode()] = array("i", [rank]).tobytes()
             except UnicodeDecodeError:
                 continue
         self.known = dict(self.whole)
 
-    def encode(self, text: str) -> np.ndarray:
-        parts = self.split(text)
-        new = [p for p in set(parts) if p not in self.known]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text; parts new to all of them are encoded together."""
+        cut = [self.split(text) for text in texts]
+        new = self._unknown(cut)
         if new:
             if len(self.known) + len(new) > REMEMBERED_PARTS:
                 self.known = dict(self.whole)
-                new = [p for p in set(parts) if p not in self.known]
+                new = self._unknown(cut)
             found = self.pieces.encode([as_characters(p.encode()) for p in new], num_threads=1)
-            self.known.update(zip(new, found))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, parts)), dtype=np.int32)
+            self.known.update((part, array("i", ids).tobytes()) for part, ids in zip(new, found))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype=np.int32) for parts in cut]
+
+    def _unknown(self, cut: list[list[str]]) -> list[str]:
+        return list(set().union(*cut).difference(self.known))
+
+
+@lru_cache(maxsize=1)
+def worker_codec(vocabulary: tuple[bytes, ...]) -> Codec:
+    """The codec that a Python worker keeps for all of its tasks."""
+    return Codec(vocabulary)
 
 
 def _columns(docs: DataFrame, without: str) -> str:
@@ -133,13 +167,14 @@ def _columns(docs: DataFrame, without: str) -> str:
 def encode_texts(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
     """All columns of ``docs`` with ``text`` replaced by ``ids``."""
     small_batches(docs.sparkSession)
+    vocabulary = tuple(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(vocabulary)
+        codec = worker_codec(vocabulary)
         for batch in batches:
             at = batch.schema.get_field_index("text")
             for run in runs(batch.column(at)):
-                ids = [codec.encode(run.text(i).decode("utf-8", "replace")) for i in range(len(run))]
+                ids = codec.encode([run.text(i).decode("utf-8", "replace") for i in range(len(run))])
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 rest = batch.slice(run.row, len(run)).drop_columns(["text"])
                 yield pa.RecordBatch.from_arrays(
