@@ -131,6 +131,19 @@ def test_perplexity_tells_noise_from_text(spark):
     assert bad == {200}
 
 
+def test_perplexity_sees_word_order(spark):
+    """Sentences are made up for the test, as is the text of their words in any order."""
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(60)]
+    sentences = [" ".join(rng.sample(words, 8)) for _ in range(40)]
+    texts = [" ".join(rng.sample(sentences, 12)) for _ in range(200)]
+    mixed = texts[0].split()
+    rng.shuffle(mixed)
+    got = perplexity.judge_quality(frame(spark, enumerate([*texts, " ".join(mixed)]))).collect()
+    scores = {r.doc_id: r.log_perplexity for r in got}
+    assert scores.pop(200) > max(scores.values()) + 1
+
+
 def test_byte_bpe_equals_tiktoken(spark, rows):
     docs, _ = rows
     path = byte_bpe.default_vocabulary()

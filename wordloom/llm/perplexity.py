@@ -1,13 +1,14 @@
 """Quality rules: simple text statistics and n-gram perplexity bands.
 
-The language model is a modified Kneser-Ney model of order four over character
-classes. Every byte of a text becomes one of 64 symbols (letters without case,
-digits, kinds of punctuation, parts of multi-byte characters), so a four-gram
-fits 24 bits and the model can never hold more than 16.7 million entries,
-however large the corpus is: that is the size bound of what is broadcast. Spark
-counts the four-grams of all texts; each task adds up its own first. The
-counts become log probabilities in arrays sorted by gram hash, which the
-scoring tasks search.
+The language model is a modified Kneser-Ney model of three consecutive words,
+without regard to the case of A-Z. It grows with the corpus, so it is never
+gathered in one place: Spark counts the word triples of all texts, stores the
+counts, and joins every document's own triples to their probabilities.
+
+A text that helped to build a model looks familiar to it, however odd it is.
+Texts are therefore halved, and each half is scored by the model of the other
+one. The smallest hash of a text's triples decides its half, so copies are
+always together and near copies mostly.
 
 Each language gets a lower and an upper bound of log perplexity, ``width``
 robust standard deviations around its median over all documents that pass the
@@ -15,31 +16,33 @@ base rules. A document outside its language's band is rejected: repeated
 filler lies below, symbol noise above.
 
 Edge cases: a null or empty text has no words and fails the base rules; a null
-``lang`` is a language of its own; repeated rows are scored alike; an empty
-table gives an empty result.
+``lang`` is a language of its own; repeated rows are scored alike; texts of
+fewer than three words have no perplexity; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.tables import small_batches, text_key
-from wordloom.llm.words import Run, Words, runs, windows, words
-from wordloom.operators.joins import materialized
+from wordloom.llm.tables import small_batches, stored, text_key
+from wordloom.llm.words import Run, Words, mixed, runs, windows, words
+from wordloom.operators.joins import materialized, small_side
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 
-ORDER = 4
-SYMBOL_BITS = 6
+ORDER = 3
+
+# Each half of the texts is scored by what the other half contains.
+HALVES = (0, 1)
 
 # Half the width of a language's band, in robust standard deviations, and the
 # least standard deviation that is believed.
@@ -47,151 +50,140 @@ BAND_WIDTH = 8.0
 LEAST_DEVIATION = 0.02
 
 
-def _symbol_table() -> np.ndarray:
-    """The symbol of every byte value: 0 space, 1-26 letters, 27 digits, 28-37
-    punctuation, 38-41 first bytes of longer characters, 42-63 their later bytes."""
-    table = np.full(256, 37, dtype=np.int32)
-    table[[0x20, *range(0x09, 0x0E)]] = 0
-    for k in range(26):
-        table[[ord("a") + k, ord("A") + k]] = k + 1
-    table[ord("0") : ord("9") + 1] = 27
-    for symbol, group in enumerate((".", ",", "!?", ";:", "'\"`", "()[]{}", "-_/", "#*$%", "&|<>"), 28):
-        table[list(group.encode())] = symbol
-    table[0x80:0xC0] = 42 + np.arange(64) % 22
-    table[0xC0:0xC4] = 38
-    table[0xC4:0xE0] = 39
-    table[0xE0:0xF0] = 40
-    table[0xF0:] = 41
-    return table
-
-
-SYMBOL = _symbol_table()
-
-
-def grams(run: Run) -> tuple[np.ndarray, np.ndarray]:
-    """The four-grams of every document, each text preceded by three spaces,
-    and the index of every document's first one."""
-    n, pad = len(run), ORDER - 1
-    starts = run.borders[:-1] + pad * np.arange(1, n + 1)
-    symbols = np.zeros(len(run.data) + pad * n, dtype=np.int32)
-    places = np.ones(len(symbols), dtype=bool)
-    for k in range(1, pad + 1):
-        places[starts - k] = False
-    symbols[places] = SYMBOL[run.data]
-    keys = symbols[pad:].copy()
-    for k in range(1, ORDER):
-        keys |= symbols[pad - k : len(symbols) - k] << (SYMBOL_BITS * k)
-    return keys[places[pad:]], run.borders
-
-
-def _added(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Several tables of sorted grams and counts as one."""
-    keys, place = np.unique(np.concatenate([k for k, _ in tables]), return_inverse=True)
-    return keys, np.bincount(place, weights=np.concatenate([n for _, n in tables])).astype(np.int64)
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tables = []
+@dataclass
+class Triples:
+    """Every three consecutive words of a run's texts: their common hash, the
+    hashes of the single words, the document, and the half it belongs to."""
+
+    hashes: np.ndarray
+    words: list[np.ndarray]
+    owner: np.ndarray
+    half: np.ndarray
+
+    @classmethod
+    def of(cls, run: Run) -> Triples:
+        found = words(run)
+        hashes, first = windows(found, ORDER)
+        sizes = np.diff(first)
+        owner = np.repeat(np.arange(len(run)), sizes)
+        place = np.arange(len(hashes)) + (found.first[:-1] - first[:-1])[owner]
+        filled = sizes > 0
+        smallest = np.minimum.reduceat(hashes, first[:-1][filled]) if len(hashes) else hashes
+        half = np.repeat((mixed(smallest) & np.uint64(1)).astype(np.int32), sizes[filled])
+        return cls(hashes, [found.hashes[place + k] for k in range(ORDER)], owner, half)
+
+
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for run in runs(batch.column("text")):
+            found = Triples.of(run)
+            keys, at, group = np.unique(found.hashes, return_index=True, return_inverse=True)
+            columns = {"triple": keys.view(np.int64)}
+            for name, hashes in zip(("before", "middle", "last"), found.words):
+                columns[name] = hashes[at].view(np.int64)
+            for h in HALVES:
+                counts = np.bincount(group, weights=found.half != h, minlength=len(keys))
+                columns[f"n{h}"] = counts.astype(np.int64)
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def _own_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for run in runs(batch.column(0)):
-            tables.append(np.unique(grams(run)[0], return_counts=True))
-            if len(tables) == 16:
-                tables = [_added(tables)]
-    if tables:
-        keys, counts = _added(tables)
-        for at in range(0, len(keys), 100_000):
+        text_keys = batch.column("text_key").to_numpy()
+        for run in runs(batch.column("text")):
+            found = Triples.of(run)
+            order = np.lexsort((found.hashes, found.owner))
+            hashes, owner = found.hashes[order], found.owner[order]
+            new = np.ones(len(order), dtype=bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+            at = np.flatnonzero(new)
             yield pa.RecordBatch.from_pydict(
-                {"gram": keys[at : at + 100_000].astype(np.int32), "n": counts[at : at + 100_000]}
+                {
+                    "text_key": text_keys[run.row + owner[at]],
+                    "half": found.half[order][at],
+                    "triple": hashes[at].view(np.int64),
+                    "n": np.diff(at, append=len(order)).astype(np.int32),
+                }
             )
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """Occurrences of every four-gram in all texts: ``(gram, n)``."""
-    return (
-        docs.select(F.col("text").cast("binary"))
-        .mapInArrow(_count_grams, "gram int, n bigint")
-        .groupBy("gram")
-        .agg(F.sum("n").alias("n"))
-    )
-
+def _per_half(expression: Callable[[int], Column], name: str) -> list[Column]:
+    return [expression(h).alias(f"{name}{h}") for h in HALVES]
 
-@dataclass
-class KneserNey:
-    """Per order, from one symbol up: sorted gram hashes, the log probability of
-    their last symbol, and the log weight that their use as a context leaves
-    to the shorter gram."""
 
-    keys: list[np.ndarray]
-    log_prob: list[np.ndarray]
-    backoff_keys: list[np.ndarray]
-    backoff: list[np.ndarray]
+def _smoothed(grams: DataFrame, context: list[str], shorter: DataFrame, ending: list[str]) -> DataFrame:
+    """``grams`` with ``p0`` and ``p1``: the probability of the last word after
+    ``context`` in each half's model.
 
-    @classmethod
-    def fit(cls, keys: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """A model from the counts of the highest order.
-
-        Lower orders count the different symbols that precede a gram. Each
-        order takes its three discounts from how many grams occur once to
-        four times.
-        """
-        order = np.argsort(keys)
-        tables = [(keys[order].astype(np.int64), counts[order].astype(float))]
-        for n in range(ORDER - 1, 0, -1):
-            tables.append(
-                tuple(
-                    x.astype(t)
-                    for x, t in zip(
-                        np.unique(tables[-1][0] & ((1 << (SYMBOL_BITS * n)) - 1), return_counts=True),
-                        (np.int64, float),
-                    )
-                )
-            )
-        model = cls([], [], [], [])
-        for grams_, n in reversed(tables):
-            model._add_order(grams_, n)
-        return model
+    ``shorter`` has these probabilities for the gram without its first word,
+    found by the columns ``ending``. Each order takes its three discounts from
+    how many grams occur once to four times.
+    """
+    rare = grams.agg(
+        *(F.count_if(F.col(f"n{h}") == k).alias(f"n{h}_{k}") for h in HALVES for k in range(1, 5))
+    ).first()
 
-    def _add_order(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        n1, n2, n3, n4 = (max(float((counts == k).sum()), 1.0) for k in range(1, 5))
+    def taken(h: int) -> Column:
+        n1, n2, n3, n4 = (max(rare[f"n{h}_{k}"], 1) for k in range(1, 5))
         y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.0, [0, 0.9, 1.8, 2.7])
-        taken = discounts[np.minimum(counts, 3).astype(int)]
-        contexts, group = np.unique(keys >> SYMBOL_BITS, return_inverse=True)
-        total = np.bincount(group, weights=counts)
-        left = np.maximum(np.bincount(group, weights=taken), 1e-6) / total
-        if self.keys:
-            shorter = np.exp(self.score(keys & ((1 << (SYMBOL_BITS * len(self.keys))) - 1), len(self.keys)))
-        else:
-            shorter = 1.0 / (1 << SYMBOL_BITS)
-        self.keys.append(keys)
-        self.log_prob.append(np.log((counts - taken) / total[group] + left[group] * shorter).astype(np.float32))
-        self.backoff_keys.append(contexts)
-        self.backoff.append(np.log(left).astype(np.float32))
-
-    def score(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Natural log probability of the last symbol of every gram."""
-        if order == 0:
-            return np.full(len(keys), -SYMBOL_BITS * np.log(2), dtype=np.float32)
-        known = self.keys[order - 1]
-        at = np.searchsorted(known, keys)
-        at[at == len(known)] = 0
-        result = self.log_prob[order - 1][at]
-        missing = np.flatnonzero(known[at] != keys)
-        if len(missing):
-            rest = keys[missing]
-            contexts = self.backoff_keys[order - 1]
-            at = np.minimum(np.searchsorted(contexts, rest >> SYMBOL_BITS), len(contexts) - 1)
-            weight = np.where(contexts[at] == rest >> SYMBOL_BITS, self.backoff[order - 1][at], 0)
-            result[missing] = weight + self.score(rest & ((1 << (SYMBOL_BITS * (order - 1))) - 1), order - 1)
-        return result
-
-
-def fit_model(docs: DataFrame) -> KneserNey | None:
-    """The model of all texts of ``docs``; None if they have no characters."""
-    counts = count_grams(docs).toArrow()
-    if not counts.num_rows:
-        return None
-    return KneserNey.fit(counts.column("gram").to_numpy(), counts.column("n").to_numpy())
+        found = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+        # Few grams can give discounts out of range; some mass always goes to unseen words.
+        one, two, more = (min(max(d, 0.1), 0.9 * k) for k, d in enumerate(found, 1))
+        n = F.col(f"n{h}")
+        return F.when(n == 0, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
+
+    totals = grams.groupBy(*context).agg(
+        *_per_half(lambda h: F.sum(f"n{h}"), "total"), *_per_half(lambda h: F.sum(taken(h)), "left")
+    )
+    shorter = shorter.select(*ending, *_per_half(lambda h: F.col(f"p{h}"), "shorter"))
+    joined = grams
+    for side, names in ((totals, context), (shorter, ending)):
+        side = small_side(side, materialize=True)
+        joined = joined.join(side, names) if names else joined.crossJoin(side)
+
+    def probability(h: int) -> Column:
+        rest = F.col(f"shorter{h}")
+        own = (F.col(f"n{h}") - taken(h) + F.col(f"left{h}") * rest) / F.col(f"total{h}")
+        return F.when(F.col(f"total{h}") > 0, own).otherwise(rest)
+
+    return joined.select(*grams.columns, *_per_half(probability, "p"))
+
+
+def triple_probabilities(texts: DataFrame) -> DataFrame:
+    """``(triple, p0, p1)`` for every three consecutive words of ``texts``, given
+    as ``(text_key, text)``: the probability of the last word in the model that
+    scores each half."""
+
+    def kinds(h: int) -> Column:
+        return F.count_if(F.col(f"n{h}") > 0)
+
+    key = ["triple", "before", "middle", "last"]
+    triples = stored(
+        texts.mapInArrow(_count_triples, ", ".join(f"{c} bigint" for c in [*key, "n0", "n1"]))
+        .groupBy(*key)
+        .agg(*_per_half(lambda h: F.sum(f"n{h}"), "n")),
+        "word-triples",
+    )
+    # Shorter grams count the different words that precede them.
+    pairs = stored(triples.groupBy("middle", "last").agg(*_per_half(kinds, "n")), "word-pairs")
+    single = stored(pairs.groupBy("last").agg(*_per_half(kinds, "n")), "words")
+    even = single.agg(*_per_half(lambda h: 1 / F.greatest(F.count("*"), F.lit(1)), "p"))
+    probable = _smoothed(single, [], even, [])
+    probable = _smoothed(pairs, ["middle"], probable, ["last"])
+    return _smoothed(triples, ["before", "middle"], probable, ["middle", "last"]).select("triple", "p0", "p1")
+
+
+def log_perplexities(docs: DataFrame) -> DataFrame:
+    """``(text_key, log_perplexity)`` of every different text of three words or more."""
+    texts = docs.select(text_key(F.col("text")).alias("text_key"), F.col("text").cast("binary").alias("text"))
+    own = texts.mapInArrow(_own_triples, "text_key bigint, half int, triple bigint, n int")
+    chance = F.when(F.col("half") == 0, F.col("p0")).otherwise(F.col("p1"))
+    # Copies of a text add to both sums alike.
+    return (
+        own.join(triple_probabilities(texts), "triple")
+        .groupBy("text_key")
+        .agg((-F.sum(F.col("n") * F.log(chance)) / F.sum("n")).alias("log_perplexity"))
+    )
 
 
 def _repeated_words(found: Words) -> np.ndarray:
@@ -225,11 +217,11 @@ def _repeated_lines(text: bytes) -> int:
 
 _STATISTICS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-    "n_repeat_words bigint, log_perplexity double"
+    "n_repeat_words bigint"
 )
 
 
-def _statistics(model):
+def _statistics():
     is_symbol = np.isin(np.arange(256), list(SYMBOLS))
     is_space = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
     starts_char = (np.arange(256) & 0xC0) != 0x80
@@ -246,12 +238,6 @@ def _statistics(model):
                     "n_dup_lines": np.array([_repeated_lines(run.text(i)) for i in range(len(run))]),
                     "n_repeat_words": _repeated_words(found),
                 }
-                keys, first = grams(run)
-                total = np.zeros(len(keys) + 1)
-                if len(keys):
-                    np.cumsum(model.score(keys), dtype=float, out=total[1:])
-                length = np.maximum(np.diff(first), 1)
-                columns["log_perplexity"] = -(total[first[1:]] - total[first[:-1]]) / length
                 rest = batch.slice(run.row, len(run)).drop_columns(["text"])
                 yield pa.RecordBatch.from_arrays(
                     [*rest.columns, *map(pa.array, columns.values())], names=[*rest.schema.names, *columns]
@@ -260,21 +246,21 @@ def _statistics(model):
     return measure
 
 
-def text_statistics(docs: DataFrame, model: KneserNey | None = None) -> DataFrame:
+def text_statistics(docs: DataFrame) -> DataFrame:
     """``(doc_id, lang, text_key, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, log_perplexity, base_failed)`` of every document.
 
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words or with over
-    half of their words in repeated windows. Without ``model``, one is fitted
-    to ``docs`` itself.
+    half of their words in repeated windows.
     """
     small_batches(docs.sparkSession)
-    model = model or fit_model(docs)
+    scores = small_side(log_perplexities(docs), materialize=True)
     return (
         docs.select(
             "doc_id", "lang", text_key(F.col("text")).alias("text_key"), F.col("text").cast("binary").alias("text")
         )
-        .mapInArrow(_statistics(model), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, text_key bigint, {_STATISTICS}")
+        .mapInArrow(_statistics(), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, text_key bigint, {_STATISTICS}")
+        .join(scores, "text_key", "left")
         .withColumn(
             "base_failed",
             (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")),
