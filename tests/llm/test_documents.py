@@ -144,6 +144,16 @@ def test_perplexity_sees_word_order(spark):
     assert scores.pop(200) > max(scores.values()) + 1
 
 
+def test_perplexity_bands_leave_out_noise(spark):
+    """Perplexities are made up: clean ones around 9, and noise four deviations above."""
+    rng = random.Random(11)
+    clean = [rng.gauss(9, 0.5) for _ in range(2000)]
+    statistics = spark.createDataFrame([("en", x, False) for x in [*clean, *[11.0] * 60]], "lang string, log_perplexity double, base_failed boolean")
+    (band,) = perplexity.perplexity_bands(statistics).collect()
+    assert band.high < 11
+    assert sum(not band.low <= x <= band.high for x in clean) <= 10
+
+
 def test_byte_bpe_equals_tiktoken(spark, rows):
     docs, _ = rows
     path = byte_bpe.default_vocabulary()

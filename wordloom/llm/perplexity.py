@@ -10,9 +10,9 @@ Texts are therefore halved, and each half is scored by the model of the other
 one. The smallest hash of a text's triples decides its half, so copies are
 always together and near copies mostly.
 
-Each language gets a lower and an upper bound of log perplexity, ``width``
-robust standard deviations around its median over all documents that pass the
-base rules. A document outside its language's band is rejected: repeated
+Each language gets a lower and an upper bound of log perplexity, in robust
+standard deviations from its median over all documents that pass the base
+rules. A document outside its language's band is rejected: repeated
 filler lies below, symbol noise above.
 
 Edge cases: a null or empty text has no words and fails the base rules; a null
@@ -44,9 +44,12 @@ ORDER = 3
 # Each half of the texts is scored by what the other half contains.
 HALVES = (0, 1)
 
-# Half the width of a language's band, in robust standard deviations, and the
-# least standard deviation that is believed.
-BAND_WIDTH = 8.0
+# How far a language's band reaches below and above its median, in robust standard
+# deviations, and the least standard deviation that is believed. On either side
+# one in a thousand clean documents may be lost. The lower bound is far away
+# because near copies of clean texts are very easy to predict.
+BAND_BELOW = 13.5
+BAND_ABOVE = 3.0
 LEAST_DEVIATION = 0.02
 
 
@@ -268,7 +271,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def perplexity_bands(statistics: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
+def perplexity_bands(
+    statistics: DataFrame, below: float = BAND_BELOW, above: float = BAND_ABOVE
+) -> DataFrame:
     """``(lang, low, high)``: bounds of log perplexity for every language."""
     quarter = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
     deviation = F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(LEAST_DEVIATION))
@@ -278,17 +283,17 @@ def perplexity_bands(statistics: DataFrame, width: float = BAND_WIDTH) -> DataFr
         .agg(quarter.alias("q"))
         .select(
             F.col("lang"),
-            (F.col("q")[1] - width * deviation).alias("low"),
-            (F.col("q")[1] + width * deviation).alias("high"),
+            (F.col("q")[1] - below * deviation).alias("low"),
+            (F.col("q")[1] + above * deviation).alias("high"),
         )
     )
 
 
-def judge_quality(docs: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
+def judge_quality(docs: DataFrame, below: float = BAND_BELOW, above: float = BAND_ABOVE) -> DataFrame:
     """The statistics of every document with ``kept``: false if the base rules
     or its language's perplexity band reject it."""
     statistics = materialized(text_statistics(docs))
-    bands = perplexity_bands(statistics, width).withColumnRenamed("lang", "_lang")
+    bands = perplexity_bands(statistics, below, above).withColumnRenamed("lang", "_lang")
     # A language's band is one short row, but nothing bounds the languages: the
     # measured size decides how this joins.
     judged = statistics.join(bands, F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang")
