@@ -17,6 +17,22 @@ def test_main_text_of_pages(spark):
     assert got == {1: text, 2: text, 3: "", 4: "", 5: "only words"}
 
 
+NESTED = """<body><nav>Home</nav><div class="page"><article><div class="entry-header"><h1>Heading</h1></div>
+<div class="entry"><div class="text"><p>A long first paragraph.<p>And a second one.</div></div><aside>More</aside></article>
+<div class="sidebar">Read also</div></div></body>"""
+SPLIT = """<body><div class="header">Site</div><div class="post"><div class="lead"><p>The lead.</div>
+<div class="body"><p>A much longer text that follows the lead.</div><div class="share">Share</div></div><footer>us</footer></body>"""
+
+
+def test_main_text_of_nested_and_split_articles(spark):
+    rows = [(1, "http://a.com/1", NESTED), (2, "http://b.com/1", SPLIT)]
+    got = {r.page_id: r.text for r in html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {
+        1: "Heading\nA long first paragraph.\nAnd a second one.",
+        2: "The lead.\nA much longer text that follows the lead.",
+    }
+
+
 def test_url_rules(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/a/")]
     urls = [

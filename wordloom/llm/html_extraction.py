@@ -2,8 +2,11 @@
 
 Pages of one host share a layout, so the place of the main text is decided for
 the host, not for each page. A first pass scores every page's containers by the
-running text in them and gives each container's generalised path (tags and
-classes from the body down, digits removed) its share of one vote. Spark adds
+running text in them. Each container passes its score on to the outermost one
+around it that adds article text but no part of the page's frame, such as menus
+or sidebars, so headings and leads beside the longest box stay with it. The
+generalised path of that container (tags and classes from the body down, digits
+removed) gets the score as its share of the page's one vote. Spark adds
 the votes per host. A second pass extracts every page again from the host's
 winning path; a page without such a container uses its own best one.
 
@@ -58,6 +61,15 @@ ASIDE_WORDS = {
     "respond", "share", "sharing", "social", "related", "recommended", "widget", "pagination", "login", "signup",
 }
 
+# Asides that frame a page: a container with more of them than the text inside it
+# reaches beyond the article.
+FRAME_TAGS = {"nav", "footer", "header", "aside"}
+FRAME_ROLES = {"navigation", "banner", "contentinfo", "complementary"}
+FRAME_WORDS = {"sidebar", "aside", "menu", "nav", "navbar", "navigation", "footer", "header", "masthead"}
+
+# Names of boxes that hold an article; a header in them belongs to the text.
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
+
 # Elements that can contain the main text, and those that start a new line of it.
 CONTAINERS = {"body", "div", "article", "main", "section", "td", "center"}
 STRUCTURE = CONTAINERS | ASIDE_TAGS | {"html", "header", "table", "tr", "th", "ul", "ol", "dl", "figure", "blockquote"}
@@ -80,6 +92,18 @@ def _names(attributes: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)}
 
 
+def _words(names: dict[str, str]) -> set[str]:
+    return set(re.split(r"[^a-z]+", f"{names.get('class', '')} {names.get('id', '')}".lower()))
+
+
+def _is_main(tag: str, names: dict[str, str]) -> bool:
+    return tag in MAIN_TAGS or (tag not in {"html", "body"} and not ARTICLE_WORDS.isdisjoint(_words(names)))
+
+
+def _is_frame(tag: str, names: dict[str, str]) -> bool:
+    return tag in FRAME_TAGS or names.get("role", "").lower() in FRAME_ROLES or not FRAME_WORDS.isdisjoint(_words(names))
+
+
 def _is_aside(tag: str, names: dict[str, str], attributes: str, in_main: bool) -> bool:
     if tag in ASIDE_TAGS or (tag == "header" and not in_main):
         return True
@@ -87,8 +111,7 @@ def _is_aside(tag: str, names: dict[str, str], attributes: str, in_main: bool) -
         return True
     if tag in {"html", "body", "article", "main"}:
         return False
-    words = re.split(r"[^a-z]+", f"{names.get('class', '')} {names.get('id', '')}".lower())
-    return not ASIDE_WORDS.isdisjoint(words)
+    return not (ASIDE_WORDS - {"header"} if in_main else ASIDE_WORDS).isdisjoint(_words(names))
 
 
 def _step(tag: str, names: dict[str, str]) -> str:
@@ -98,15 +121,19 @@ def _step(tag: str, names: dict[str, str]) -> str:
 
 def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """The page's blocks of text outside of asides: the paths of the containers
-    around each, outermost first, its text and how much of it is links."""
+    around each, outermost first, its text and how much of it is links. An aside
+    that frames the page comes as a block without text."""
     stack: list[tuple[str, str, bool, bool]] = []  # tag, path, is an aside, in the main text
     parts: list[str] = []
     linked, link_from, at = 0, -1, 0
 
+    def containers() -> tuple[str, ...]:
+        return tuple(path for tag, path, _, _ in stack if tag in CONTAINERS)
+
     def block():
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            yield tuple(path for tag, path, _, _ in stack if tag in CONTAINERS), text, linked
+            yield containers(), text, linked
 
     def aside() -> bool:
         return bool(stack) and stack[-1][2]
@@ -141,33 +168,69 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 else:
                     names = _names(m[3])
                     above = stack[-1] if stack else ("", "", False, False)
+                    in_main = above[3] or _is_main(tag, names)
+                    is_aside = _is_aside(tag, names, m[3], in_main)
+                    if is_aside and not above[2] and _is_frame(tag, names):
+                        yield containers(), "", 0
                     stack.append(
                         (
                             tag,
                             f"{above[1]}>{_step(tag, names)}" if above[1] else _step(tag, names),
-                            above[2] or _is_aside(tag, names, m[3], above[3]),
-                            above[3] or tag in MAIN_TAGS,
+                            above[2] or is_aside,
+                            in_main,
                         )
                     )
     yield from block()
 
 
+def _made_for_main(path: str) -> bool:
+    return path.rsplit(">", 1)[-1].split(".")[0] in MAIN_TAGS
+
+
+def _widened(containers: tuple[str, ...], plain: dict[str, int], linked: dict[str, int], frames: dict[str, int]) -> str:
+    """The outermost of nested containers that adds article text to the last one
+    and nothing of the page's frame. The first element made for main text may
+    have such asides of its own."""
+    best = containers[-1]
+    in_main = _made_for_main(best)
+    for path in reversed(containers[:-1]):
+        own = _made_for_main(path) and not in_main
+        in_main = in_main or own
+        more, links = plain[path] - plain[best], linked[path] - linked[best]
+        if (frames[path] > frames[best] and not own) or links > more:
+            break
+        if more:
+            best = path
+    return best
+
+
 def container_scores(html: str) -> dict[str, float]:
-    """Score of every container path of a page; the scores add up to one."""
+    """Score of a page's container paths; the scores add up to one."""
     scores: dict[str, float] = defaultdict(float)
+    plain, links, frames = defaultdict(int), defaultdict(int), defaultdict(int)
+    around: dict[str, tuple[str, ...]] = {}
     for containers, text, linked in text_blocks(html):
-        weight = float(max(len(text) - linked, 0))
-        for path in reversed(containers):
-            last = path.rsplit(">", 1)[-1].split(".")[0]
-            scores[path] += weight * (MAIN_FACTOR if last in MAIN_TAGS else 1.0)
+        unlinked = max(len(text) - linked, 0)
+        weight = float(unlinked)
+        for k in range(len(containers), 0, -1):
+            path = containers[k - 1]
+            around[path] = containers[:k]
+            plain[path] += unlinked
+            links[path] += linked
+            frames[path] += not text
+            scores[path] += weight * (MAIN_FACTOR if _made_for_main(path) else 1.0)
             weight *= UPWARD
     total = sum(scores.values())
-    return {path: score / total for path, score in scores.items()} if total else {}
+    shares: dict[str, float] = defaultdict(float)
+    for path, score in scores.items():
+        if score:
+            shares[_widened(around[path], plain, links, frames)] += score / total
+    return dict(shares)
 
 
 def main_text(html: str | None, path: str | None) -> str:
     """Text of the containers at ``path``, one line per block."""
-    blocks = list(text_blocks(html or ""))
+    blocks = [block for block in text_blocks(html or "") if block[1]]
     if not any(path in containers for containers, _, _ in blocks):
         scores = container_scores(html or "")
         path = min(scores, key=lambda p: (-scores[p], p), default=None)
