@@ -40,10 +40,15 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, and whether they decode to its text."""
     vocabulary = byte_bpe.read_vocabulary(byte_bpe.default_vocabulary())
-    encoded = byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    encoded = byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text", digest), vocabulary)
+    return byte_bpe.decode_ids(encoded, vocabulary).select(
+        "doc_id", "lang", "source", "ids",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("decodes_to_text"),
+    )
 
 
 STAGES = [

@@ -5,7 +5,9 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 import plain
 from wordloom.llm import (
     byte_bpe,
@@ -170,6 +172,13 @@ def test_byte_bpe_equals_tiktoken(spark, rows):
         assert bytes(r.decoded) == text.encode()
 
 
+def test_encoded_documents_decode_to_their_text(spark, rows):
+    docs, _ = rows
+    source = frame(spark, docs).withColumn("source", F.lit("s"))
+    got = corpus_pipeline.encode_documents(spark, source, "").collect()
+    assert len(got) == len(docs) and all(r.decodes_to_text for r in got)
+
+
 def test_language(spark):
     known = [("en", "the cat and the dog were there with them"), ("de", "der hund und die katze sind nicht hier")]
     profiles = language_id.language_profiles(spark.createDataFrame(known * 5 + [(None, "xx")], "lang string, text string"))
