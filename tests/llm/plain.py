@@ -4,8 +4,9 @@ inputs. They follow the definitions word by word and share no code with it."""
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 
 def sha(data) -> str:
@@ -92,6 +93,50 @@ def text_statistics(text: str | None) -> tuple:
     )
 
 
+def _shape(word: str) -> tuple:
+    return tuple(bool(re.search(p, word)) for p in ("[A-Za-z]", "[0-9]", r"[#*$%&|<>]", r"[.,;:!?'\"()\-]", "[^\x80-\U0010FFFF\\w#*$%&|<>.,;:!?'\"()\\-]|_", "[^\x00-\x7F]"))
+
+
+def _discounts(counts) -> list:
+    n = [max(sum(c == k for c in counts), 1) for k in range(1, 5)]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [0.0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), 0.9 * k) for k in (1, 2, 3)]
+
+
+def word_pair_perplexities(docs, half, share) -> dict:
+    """doc_id -> mean negative log probability of the words after the first one. The
+    documents for which ``half`` is true score the others, and the other way round."""
+    words = {i: split_words(lower_ascii(t or "")) for i, t in docs}
+    seen = Counter(w for own in words.values() for w in own)
+    known = {w for w, n in seen.items() if n >= share * sum(seen.values()) and not re.search(r"[#*$%&|<>]", w)}
+    alike = Counter(map(_shape, seen))
+    token = lambda w: w if w in known else _shape(w)
+    size = len(known) + 64
+    scores = {}
+    for scored in (False, True):
+        pairs = Counter((token(a), token(b)) for i, own in words.items() if half[i] != scored for a, b in zip(own, own[1:]))
+        after, before = defaultdict(list), Counter(b for _, b in pairs)
+        for (a, _), n in pairs.items():
+            after[a].append(n)
+        high, low = _discounts(pairs.values()), _discounts(before.values())
+        spare = sum(low[min(n, 3)] for n in before.values()) / size
+
+        def chance(a, b):
+            single = (before[b] - low[min(before[b], 3)] + spare) / sum(before.values()) if pairs else 1 / size
+            n = pairs[a, b]
+            left = sum(high[min(k, 3)] for k in after[a])
+            return (n - high[min(n, 3)] + left * single) / sum(after[a]) if after[a] else single
+
+        for i, own in words.items():
+            if half[i] == scored and len(own) > 1:
+                logs = [
+                    math.log(chance(token(a), token(b))) - (0 if b in known else math.log(alike[_shape(b)]))
+                    for a, b in zip(own, own[1:])
+                ]
+                scores[i] = -sum(logs) / len(logs)
+    return scores
+
+
 def line_removal(docs) -> dict:
     """doc_id -> (n_lines, n_dropped, kept text)."""
     key = lambda line: lower_ascii(line.strip("\x20\x09\x0A\x0B\x0C\x0D"))

@@ -3,6 +3,7 @@
 import base64
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -15,10 +16,13 @@ from wordloom.llm import (
     jaccard_join,
     language_id,
     line_dedup,
+    ngram_model,
     perplexity,
     toxicity,
 )
 from wordloom.llm.components import connected_components
+from wordloom.llm.tables import text_key
+from wordloom.llm.words import runs, words
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, keep int"
 ODD_TEXTS = [None, "", " \n\t ", "one", "\x1c\x85 \u2003x", "É é ß 日本語 \U0001f600", "a\n\n" * 40, "x" * 200_000]
@@ -115,6 +119,33 @@ def test_contamination_without_broadcast(spark, rows, monkeypatch):
     assert {r.doc_id: r.n_hit for r in got} == {i: h for i, (_, h, _, _) in plain.contamination(docs, items).items()}
 
 
+def test_contamination_by_repeated_words(spark):
+    """Texts and items of one word over and over, made up for the test."""
+    docs = [(1, "no " * 20_000), (2, "no " * 20_000 + "yes"), (3, "no no yes " * 5_000), (4, "no " * 12)]
+    items = [(1, "no " * 20_000), (2, "no " * 13 + "yes"), (3, "no no yes " * 3_000)]
+    got = decontamination.judge_contamination(
+        frame(spark, docs), spark.createDataFrame(items, "item_id bigint, text string")
+    ).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.items) for r in got} == {
+        1: (20_000, 20_000, ["1", "2"]), 2: (20_001, 20_001, ["1", "2"]), 3: (15_000, 15_000, ["3"]), 4: (12, 0, []),
+    }
+
+
+def test_passages_shared_without_links(spark, monkeypatch):
+    """Many documents made of shared passages, none like another: splitting their
+    region would not pay, so it is compared whole."""
+    monkeypatch.setattr(jaccard_join, "LEAF", 40)
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    passages = [" ".join(word() for _ in range(12)) for _ in range(60)]
+    docs = [(i, " ".join(rng.sample(passages, 5))) for i in range(150)] + [(900, None)]
+    compared, compare = [], jaccard_join.compare_all
+    monkeypatch.setattr(jaccard_join, "compare_all", lambda m, t: (compared.append(m), compare(m, t))[1])
+    got = jaccard_join.near_duplicate_classes(frame(spark, docs), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain.near_duplicates(docs, 4, 85)
+    assert sum(m.count() for m in compared) <= 150
+
+
 def test_quality_statistics(spark, rows):
     docs, _ = rows
     got = perplexity.judge_quality(frame(spark, docs)).collect()
@@ -124,6 +155,26 @@ def test_quality_statistics(spark, rows):
         assert not (r.base_failed and r.kept)
 
 
+@pytest.mark.parametrize("share, block", [(0.002, 400), (1e-6, 10**6)])
+def test_perplexity_equals_plain_kneser_ney(spark, rows, monkeypatch, share, block):
+    monkeypatch.setattr(ngram_model, "BLOCK_WORDS", block)
+    docs, _ = rows
+    rng = random.Random(2)
+    # Made-up words of many shapes, some of them frequent.
+    some = ["the", "of", "a|b", "C3", "x_1", "né", "###", "--", "\x01", "end."] + [f"w{i}{rng.choice('#.é_')}" for i in range(300)]
+    docs = [*docs, *((1000 + i, " ".join(rng.choice(some[: rng.choice([10, 310])]) for _ in range(60))) for i in range(50))]
+    half = {}
+    for i, text in docs:
+        (run,) = runs(pa.array([(text or "").encode()]))
+        half[i] = bool(ngram_model.halves(words(run))[0])
+    assert 20 < sum(half.values()) < len(docs) - 20
+    want = plain.word_pair_perplexities(docs, half, share)
+    source = frame(spark, docs).repartition(5)
+    scores = ngram_model.log_perplexities(source, share)
+    got = source.select("doc_id", text_key(F.col("text")).alias("text_key")).join(scores, "text_key").collect()
+    assert {r.doc_id: r.log_perplexity for r in got} == pytest.approx(want, rel=1e-4)
+
+
 def test_perplexity_tells_noise_from_text(spark):
     rng = random.Random(5)
     words = ["the", "river", "runs", "under", "an", "old", "stone", "bridge", "while", "birds", "sing"]

@@ -53,7 +53,8 @@ def _group(length: int) -> tuple[int, int]:
 
 def item_groups(items: DataFrame, length: int) -> DataFrame:
     """Every word group of the items whose windows have ``length`` words, with
-    the words before it (nearest first) and after it that a window may hold."""
+    the words before it (nearest first) and after it that a window may hold. An item
+    that repeats itself has few different ones."""
     size, reach = _group(length)
     n = F.size("item_words")
     fits = n >= length if length == WINDOW else n == length
@@ -68,6 +69,7 @@ def item_groups(items: DataFrame, length: int) -> DataFrame:
             F.reverse(F.slice("item_words", F.greatest(at - around, F.lit(0)) + 1, F.least(at, F.lit(around)))).alias("before"),
             F.slice("item_words", at + size + 1, around).alias("after"),
         )
+        .distinct()
         .withColumn("hash", F.xxhash64("group"))
     )
 

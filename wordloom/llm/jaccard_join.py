@@ -39,6 +39,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm.components import connected_components
+from wordloom.llm.packing import first_of_each, key_ranges, packed, packed_keys, unpacked, unpacked_keys
 from wordloom.llm.tables import small_batches, stored, text_key
 from wordloom.llm.words import Run, mixed, runs, windows, words
 from wordloom.operators.joins import small_side
@@ -52,8 +53,10 @@ THRESHOLD = 80
 LEAF = 256
 PIVOTS = 32
 
-# Ranges of shingle hashes for each shuffle partition; one range is in memory at a time.
-PARTS_PER_TASK = 4
+# Shingles in one range of hashes, which is in memory at a time, and the bits of a
+# shingle's hash that travel.
+RANGE_SHINGLES = 3_000_000
+KEY_BITS = 44
 
 # Shingles that a task looks at together when it counts common ones, how often
 # one must occur among them, and how many of all are kept.
@@ -133,9 +136,14 @@ def _without_common(own: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> t
 
 def _boundary(n: int, threshold: int) -> int:
     """How many of its first shingles, in one order for all documents, a set of
-    ``n`` must share one of with every set that it links to. One more allows for
-    two shingles of a document with equal short hashes."""
-    return n - -(-threshold * n // 100) + 2
+    ``n`` must share one of with every set that it links to."""
+    return n - -(-threshold * n // 100) + 1
+
+
+def _keys(shingles: np.ndarray) -> np.ndarray:
+    """The distinct short hashes of sorted shingles."""
+    keys = shingles >> np.uint64(64 - KEY_BITS)
+    return keys[first_of_each(keys)]
 
 
 def _node(own: np.ndarray) -> int:
@@ -143,150 +151,150 @@ def _node(own: np.ndarray) -> int:
 
 
 def document_nodes(docs: DataFrame, common: tuple, size: int, threshold: int) -> DataFrame:
-    """``(doc_id, text_key, n_shingles, node, tail)``: the hash of every document's set,
-    null for an empty one, and the common shingles in its boundary."""
+    """``(doc_id, text_key, n_shingles, node, slack, tail)``: the hash of every
+    document's set, null for an empty one, how many other shingles than the common
+    ones lie outside its boundary, and the common ones inside."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in runs(batch.column(2)):
                 hashes, first = shingle_lists(run, size)
                 own = [np.unique(hashes[first[i] : first[i + 1]]) for i in range(len(run))]
-                tails = []
-                for x in own:
+                tails, slack = [], np.zeros(len(own), dtype=np.int64)
+                for i, x in enumerate(own):
                     others, there = _without_common(x, common)
-                    tails.append(there[: max(_boundary(len(x), threshold) - len(others), 0)])
+                    keys = _keys(others)
+                    # Shingles with equal short hashes count once, so the boundary is as much wider.
+                    slack[i] = len(keys) - _boundary(len(x), threshold) - (len(others) - len(keys))
+                    tails.append(there[: max(-slack[i], 0)])
                 ends = np.cumsum([0, *map(len, tails)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         *batch.slice(run.row, len(run)).columns[:2],
                         pa.array([len(x) for x in own], pa.int64()),
                         pa.array([_node(x) if len(x) else None for x in own], pa.int64()),
+                        pa.array(slack),
                         pa.ListArray.from_arrays(ends, np.concatenate(tails).view(np.int64)),
                     ],
-                    names=["doc_id", "text_key", "n_shingles", "node", "tail"],
+                    names=["doc_id", "text_key", "n_shingles", "node", "slack", "tail"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", text_key(F.col("text")), F.col("text").cast("binary")).mapInArrow(
-        describe, f"doc_id {kind}, text_key bigint, n_shingles bigint, node bigint, tail array<bigint>"
-    )
-
-
-def _packed(part: np.ndarray, columns: dict[str, np.ndarray], parts: int) -> pa.RecordBatch:
-    """One row for each part that has any values, with its share of every column
-    as bytes."""
-    order = np.argsort(part, kind="stable")
-    ends = np.searchsorted(part[order], np.arange(parts + 1))
-    filled = np.flatnonzero(np.diff(ends))
-    columns = {name: values[order] for name, values in columns.items()}
-    return pa.RecordBatch.from_pydict(
-        {
-            "part": pa.array(filled, pa.int32()),
-            **{
-                name: pa.array([values[ends[i] : ends[i + 1]].tobytes() for i in filled], pa.binary())
-                for name, values in columns.items()
-            },
-        }
+        describe,
+        f"doc_id {kind}, text_key bigint, n_shingles bigint, node bigint, slack bigint, tail array<bigint>",
     )
 
 
-def _unpacked(group: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, dtype=kind) for x in group.column(name).to_pylist()])
-
-
-def rare_shingles(docs: DataFrame, common: tuple, size: int, threshold: int) -> DataFrame:
+def rare_shingles(docs: DataFrame, nodes: DataFrame, common: tuple, size: int) -> DataFrame:
     """``(node, shingle)``: shingles in the boundary of a node that other nodes have.
 
-    Every shingle that isn't common is counted exactly. Tasks send their sets as
-    packed arrays, one row for each range of hashes, and these ranges return what
-    several nodes share, packed by node. Shingles of one node alone fill its
-    boundary first: a document with many of them can't link to any other.
+    Every shingle that isn't common is counted exactly. Tasks send the sets of a
+    block of documents as packed arrays, one row for each range of hashes, and these
+    ranges return what several nodes share, packed by node. Shingles of one node
+    alone fill its boundary first: a document with many of them can't link to any
+    other.
     """
     node_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = PARTS_PER_TASK * node_parts
+    n_shingles = nodes.agg(F.sum("n_shingles")).first()[0] or 0
+    parts = max(node_parts, -(-n_shingles // RANGE_SHINGLES))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pack(rows: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
-            lengths = [len(x) for x, _, _ in rows]
-            own = np.concatenate([x for x, _, _ in rows])
-            spread = (own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            return _packed(
-                spread.astype(np.int32),
-                {
-                    "shingle": own,
-                    "node": np.repeat(np.array([node for _, node, _ in rows], dtype=np.int64), lengths),
-                    "slack": np.repeat(np.array([slack for _, _, slack in rows], dtype=np.int32), lengths),
-                },
-                parts,
-            )
-
-        rows, held, seen = [], 0, set()
+        def pack(held: dict[int, np.ndarray]) -> pa.RecordBatch:
+            keys = np.concatenate(list(held.values()))
+            owner = np.repeat(np.array(list(held), dtype=np.int64), [len(x) for x in held.values()])
+            order = np.argsort(keys, kind="stable")
+            keys, owner = keys[order], owner[order]
+            rows = []
+            for part, at in key_ranges(keys, KEY_BITS, parts):
+                own, place = np.unique(owner[at], return_inverse=True)
+                rows.append({"part": part, "keys": packed_keys(keys[at]), "nodes": own.tobytes(), "owners": packed(place, 4)})
+            return pa.RecordBatch.from_pylist(rows, schema=sent)
+
+        held, n = {}, 0
         for batch in batches:
             for run in runs(batch.column(0)):
                 hashes, first = shingle_lists(run, size)
                 for i in range(len(run)):
                     own = np.unique(hashes[first[i] : first[i + 1]])
                     node = _node(own)
-                    if not len(own) or node in seen:
-                        continue
-                    seen.add(node)
-                    others, _ = _without_common(own, common)
-                    rows.append((others, node, len(others) - _boundary(len(own), threshold)))
-                    held += len(others)
-                if held >= COUNT_BLOCK:
-                    yield pack(rows)
-                    rows, held, seen = [], 0, set()
-        if rows:
-            yield pack(rows)
+                    if len(own) and node not in held:
+                        held[node] = _keys(_without_common(own, common)[0])
+                        n += len(held[node])
+                if n >= COUNT_BLOCK:
+                    yield pack(held)
+                    held, n = {}, 0
+        if n:
+            yield pack(held)
 
     def share(group: pa.Table) -> pa.Table:
-        shingle, node = _unpacked(group, "shingle", np.uint64), _unpacked(group, "node", np.int64)
-        slack = _unpacked(group, "slack", np.int32)
-        order = np.argsort(shingle)
-        shingle, node, slack = shingle[order], node[order], slack[order]
-        several = np.zeros(len(shingle), dtype=bool)
-        same = shingle[1:] == shingle[:-1]
+        keys = np.concatenate([unpacked_keys(x) for x in group.column("keys").to_pylist()])
+        node = np.concatenate(
+            [
+                np.frombuffer(own, dtype=np.int64)[unpacked(place, 4).astype(np.int64)]
+                for own, place in zip(group.column("nodes").to_pylist(), group.column("owners").to_pylist())
+            ]
+        )
+        order = np.argsort(keys)
+        keys, node = keys[order], node[order]
+        several = np.zeros(len(keys), dtype=bool)
+        same = keys[1:] == keys[:-1]
         several[1:] |= same
         several[:-1] |= same
-        shingle, node, slack = shingle[several], node[several], slack[several]
+        keys, node = keys[several], node[several]
         # Tasks may have sent equal sets, which are one node.
-        order = np.lexsort((node, shingle))
-        shingle, node, slack = shingle[order], node[order], slack[order]
-        new = np.ones(len(shingle), dtype=bool)
-        new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
-        shingle, node, slack = shingle[new], node[new], slack[new]
-        starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])) if len(shingle) else np.zeros(0, int)
-        counts = np.diff(np.append(starts, len(shingle)))
-        held = np.repeat(counts, counts).astype(np.int32)
-        kept = held > 1
-        return pa.Table.from_batches(
-            [
-                _packed(
-                    (node[kept] % node_parts).astype(np.int32),
-                    {"shingle": shingle[kept], "node": node[kept], "slack": slack[kept], "held": held[kept]},
-                    node_parts,
-                )
-            ]
+        order = np.lexsort((node, keys))
+        keys, node = keys[order], node[order]
+        new = np.ones(len(keys), dtype=bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (node[1:] != node[:-1])
+        keys, node = keys[new], node[new]
+        counts = np.diff(np.append(first_of_each(keys), len(keys)))
+        held = np.repeat(counts, counts)
+        keys, node, held = keys[held > 1], node[held > 1], held[held > 1]
+        target = node % node_parts
+        order = np.lexsort((node, target))
+        keys, node, held, target = keys[order], node[order], held[order], target[order]
+        rows, starts = [], first_of_each(target)
+        for low, high in zip(starts, [*starts[1:], len(target)]):
+            first = first_of_each(node[low:high])
+            rows.append(
+                {
+                    "part": int(target[low]), "keys": packed(keys[low:high], 6), "held": packed(held[low:high], 5),
+                    "nodes": node[low:high][first].tobytes(), "sizes": packed(np.diff(np.append(first, high - low)), 4),
+                }
+            )
+        return pa.Table.from_pylist(rows, schema=shared)
+
+    def choose(group: pa.Table, known: pa.Table) -> pa.Table:
+        rows = group.to_pylist()
+        if not rows:
+            return pa.table({"node": pa.array([], pa.int64()), "shingle": pa.array([], pa.int64())})
+        keys = np.concatenate([unpacked(x["keys"], 6) for x in rows]).astype(np.int64)
+        held = np.concatenate([unpacked(x["held"], 5) for x in rows])
+        node = np.concatenate(
+            [np.repeat(np.frombuffer(x["nodes"], dtype=np.int64), unpacked(x["sizes"], 4).astype(np.int64)) for x in rows]
         )
-
-    def choose(group: pa.Table) -> pa.Table:
-        shingle, node = _unpacked(group, "shingle", np.int64), _unpacked(group, "node", np.int64)
-        slack, held = _unpacked(group, "slack", np.int32), _unpacked(group, "held", np.int32)
-        order = np.lexsort((shingle, held, node))
-        shingle, node, slack = shingle[order], node[order], slack[order]
-        starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(node) else np.zeros(0, int)
+        order = np.lexsort((keys, held, node))
+        keys, node = keys[order], node[order]
+        starts = first_of_each(node)
         counts = np.diff(np.append(starts, len(node)))
         place = np.arange(len(node)) - np.repeat(starts, counts)
-        kept = place < np.repeat(counts, counts) - slack
-        return pa.table({"node": node[kept], "shingle": shingle[kept]})
-
-    packed = "part int, shingle binary, node binary, slack binary"
+        all_nodes = known.column("node").to_numpy()
+        sorted_nodes = np.argsort(all_nodes)
+        slack = known.column("slack").to_numpy()[sorted_nodes[np.searchsorted(all_nodes, node[starts], sorter=sorted_nodes)]]
+        kept = place < np.repeat(counts - slack, counts)
+        return pa.table({"node": node[kept], "shingle": keys[kept]})
+
+    sent = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "nodes", "owners"))])
+    shared = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "held", "nodes", "sizes"))])
+    slacks = nodes.filter("node IS NOT NULL").groupBy("node").agg(F.first("slack").alias("slack"))
     return (
         docs.select(F.col("text").cast("binary"))
-        .mapInArrow(collect, packed)
+        .mapInArrow(collect, "part int, keys binary, nodes binary, owners binary")
         .groupBy("part")
-        .applyInArrow(share, f"{packed}, held binary")
+        .applyInArrow(share, "part int, keys binary, held binary, nodes binary, sizes binary")
         .groupBy("part")
+        .cogroup(slacks.withColumn("part", F.pmod("node", F.lit(node_parts)).cast("int")).groupBy("part"))
         .applyInArrow(choose, "node bigint, shingle bigint")
     )
 
@@ -490,7 +498,7 @@ def near_duplicate_links(members: DataFrame, threshold: int = THRESHOLD) -> Data
     """Links ``(a, b)`` that span all classes of the given regions.
 
     Large regions are split until a split no longer pays: if the cells together
-    have more documents than their regions had, they are compared as they are.
+    would have as many documents as their regions, the regions are compared whole.
     """
     links, gains = [], True
     while gains:
@@ -503,10 +511,13 @@ def near_duplicate_links(members: DataFrame, threshold: int = THRESHOLD) -> Data
         if not before:
             break
         links.append(compare_all(members.join(large, "region", "left_anti"), threshold))
-        found, cells = split_regions(members.join(large, "region", "left_semi"), large.drop("n"), threshold)
-        links.append(found)
-        members = stored(cells, "cell-sets")
-        gains = members.count() < before
+        members = members.join(large, "region", "left_semi")
+        found, cells = split_regions(members, large.drop("n"), threshold)
+        cells = stored(cells, "cell-sets")
+        gains = cells.count() < before
+        if gains:
+            links.append(found)
+            members = cells
     links.append(compare_all(members, threshold))
     return reduce(DataFrame.unionAll, links)
 
@@ -519,7 +530,7 @@ def near_duplicate_classes(
     common = common_shingles(docs, size)
     nodes = stored(document_nodes(docs, common, size, threshold), "shingle-sets")
     tails = nodes.filter("node IS NOT NULL").select("node", F.explode("tail").alias("shingle"))
-    held = stored(rare_shingles(docs, common, size, threshold).unionAll(tails), "rare-shingles")
+    held = stored(rare_shingles(docs, nodes, common, size).unionAll(tails), "rare-shingles")
     regions = small_side(shared_regions(held), materialize=True)
     members = stored(member_sets(docs, nodes, regions, size).dropDuplicates(["region", "node"]), "member-sets")
     classes = small_side(connected_components(near_duplicate_links(members, threshold)), materialize=True)
@@ -532,6 +543,6 @@ def near_duplicate_classes(
         materialize=True,
     )
     named = named.join(joint, "component", "left").select("node", F.coalesce("joint", "least").alias("component_id"))
-    return nodes.drop("tail").join(named, "node", "left").select(
+    return nodes.drop("tail", "slack").join(named, "node", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

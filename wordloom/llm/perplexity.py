@@ -1,14 +1,8 @@
 """Quality rules: simple text statistics and n-gram perplexity bands.
 
-The language model is a modified Kneser-Ney model of three consecutive words,
-without regard to the case of A-Z. It grows with the corpus, so it is never
-gathered in one place: Spark counts the word triples of all texts, stores the
-counts, and joins every document's own triples to their probabilities.
-
-A text that helped to build a model looks familiar to it, however odd it is.
-Texts are therefore halved, and each half is scored by the model of the other
-one. The smallest hash of a text's triples decides its half, so copies are
-always together and near copies mostly.
+The language model is a modified Kneser-Ney model of word pairs, without regard to
+the case of A-Z (see ``ngram_model``). It counts all texts, and each half of them is
+scored by the other one.
 
 Each language gets a lower and an upper bound of log perplexity, in robust
 standard deviations from its median over all documents that pass the base
@@ -17,21 +11,21 @@ filler lies below, symbol noise above.
 
 Edge cases: a null or empty text has no words and fails the base rules; a null
 ``lang`` is a language of its own; repeated rows are scored alike; texts of
-fewer than three words have no perplexity; an empty table gives an empty result.
+a single word have no perplexity; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.tables import small_batches, stored, text_key
-from wordloom.llm.words import Run, Words, mixed, runs, windows, words
+from wordloom.llm.ngram_model import log_perplexities
+from wordloom.llm.tables import small_batches, text_key
+from wordloom.llm.words import Words, runs, windows, words
 from wordloom.operators.joins import materialized, small_side
 
 MIN_WORDS = 50
@@ -39,156 +33,15 @@ MAX_REPEATED = 0.5
 REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 
-ORDER = 3
-
-# Each half of the texts is scored by what the other half contains.
-HALVES = (0, 1)
-
 # How far a language's band reaches below and above its median, in robust standard
-# deviations, and the least standard deviation that is believed. On either side
-# one in a thousand clean documents may be lost. The lower bound is far away
-# because near copies of clean texts are very easy to predict.
+# deviations, and the least standard deviation that is believed. Above, two in a
+# thousand clean documents may be lost. The lower bound is far away because near
+# copies of clean texts are very easy to predict.
 BAND_BELOW = 13.5
 BAND_ABOVE = 3.0
 LEAST_DEVIATION = 0.02
 
 
-@dataclass
-class Triples:
-    """Every three consecutive words of a run's texts: their common hash, the
-    hashes of the single words, the document, and the half it belongs to."""
-
-    hashes: np.ndarray
-    words: list[np.ndarray]
-    owner: np.ndarray
-    half: np.ndarray
-
-    @classmethod
-    def of(cls, run: Run) -> Triples:
-        found = words(run)
-        hashes, first = windows(found, ORDER)
-        sizes = np.diff(first)
-        owner = np.repeat(np.arange(len(run)), sizes)
-        place = np.arange(len(hashes)) + (found.first[:-1] - first[:-1])[owner]
-        filled = sizes > 0
-        smallest = np.minimum.reduceat(hashes, first[:-1][filled]) if len(hashes) else hashes
-        half = np.repeat((mixed(smallest) & np.uint64(1)).astype(np.int32), sizes[filled])
-        return cls(hashes, [found.hashes[place + k] for k in range(ORDER)], owner, half)
-
-
-def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for run in runs(batch.column("text")):
-            found = Triples.of(run)
-            keys, at, group = np.unique(found.hashes, return_index=True, return_inverse=True)
-            columns = {"triple": keys.view(np.int64)}
-            for name, hashes in zip(("before", "middle", "last"), found.words):
-                columns[name] = hashes[at].view(np.int64)
-            for h in HALVES:
-                counts = np.bincount(group, weights=found.half != h, minlength=len(keys))
-                columns[f"n{h}"] = counts.astype(np.int64)
-            yield pa.RecordBatch.from_pydict(columns)
-
-
-def _own_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        text_keys = batch.column("text_key").to_numpy()
-        for run in runs(batch.column("text")):
-            found = Triples.of(run)
-            order = np.lexsort((found.hashes, found.owner))
-            hashes, owner = found.hashes[order], found.owner[order]
-            new = np.ones(len(order), dtype=bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-            at = np.flatnonzero(new)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "text_key": text_keys[run.row + owner[at]],
-                    "half": found.half[order][at],
-                    "triple": hashes[at].view(np.int64),
-                    "n": np.diff(at, append=len(order)).astype(np.int32),
-                }
-            )
-
-
-def _per_half(expression: Callable[[int], Column], name: str) -> list[Column]:
-    return [expression(h).alias(f"{name}{h}") for h in HALVES]
-
-
-def _smoothed(grams: DataFrame, context: list[str], shorter: DataFrame, ending: list[str]) -> DataFrame:
-    """``grams`` with ``p0`` and ``p1``: the probability of the last word after
-    ``context`` in each half's model.
-
-    ``shorter`` has these probabilities for the gram without its first word,
-    found by the columns ``ending``. Each order takes its three discounts from
-    how many grams occur once to four times.
-    """
-    rare = grams.agg(
-        *(F.count_if(F.col(f"n{h}") == k).alias(f"n{h}_{k}") for h in HALVES for k in range(1, 5))
-    ).first()
-
-    def taken(h: int) -> Column:
-        n1, n2, n3, n4 = (max(rare[f"n{h}_{k}"], 1) for k in range(1, 5))
-        y = n1 / (n1 + 2 * n2)
-        found = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
-        # Few grams can give discounts out of range; some mass always goes to unseen words.
-        one, two, more = (min(max(d, 0.1), 0.9 * k) for k, d in enumerate(found, 1))
-        n = F.col(f"n{h}")
-        return F.when(n == 0, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
-
-    totals = grams.groupBy(*context).agg(
-        *_per_half(lambda h: F.sum(f"n{h}"), "total"), *_per_half(lambda h: F.sum(taken(h)), "left")
-    )
-    shorter = shorter.select(*ending, *_per_half(lambda h: F.col(f"p{h}"), "shorter"))
-    joined = grams
-    for side, names in ((totals, context), (shorter, ending)):
-        side = small_side(side, materialize=True)
-        joined = joined.join(side, names) if names else joined.crossJoin(side)
-
-    def probability(h: int) -> Column:
-        rest = F.col(f"shorter{h}")
-        own = (F.col(f"n{h}") - taken(h) + F.col(f"left{h}") * rest) / F.col(f"total{h}")
-        return F.when(F.col(f"total{h}") > 0, own).otherwise(rest)
-
-    return joined.select(*grams.columns, *_per_half(probability, "p"))
-
-
-def triple_probabilities(texts: DataFrame) -> DataFrame:
-    """``(triple, p0, p1)`` for every three consecutive words of ``texts``, given
-    as ``(text_key, text)``: the probability of the last word in the model that
-    scores each half."""
-
-    def kinds(h: int) -> Column:
-        return F.count_if(F.col(f"n{h}") > 0)
-
-    key = ["triple", "before", "middle", "last"]
-    triples = stored(
-        texts.mapInArrow(_count_triples, ", ".join(f"{c} bigint" for c in [*key, "n0", "n1"]))
-        .groupBy(*key)
-        .agg(*_per_half(lambda h: F.sum(f"n{h}"), "n")),
-        "word-triples",
-    )
-    # Shorter grams count the different words that precede them.
-    pairs = stored(triples.groupBy("middle", "last").agg(*_per_half(kinds, "n")), "word-pairs")
-    single = stored(pairs.groupBy("last").agg(*_per_half(kinds, "n")), "words")
-    even = single.agg(*_per_half(lambda h: 1 / F.greatest(F.count("*"), F.lit(1)), "p"))
-    probable = _smoothed(single, [], even, [])
-    probable = _smoothed(pairs, ["middle"], probable, ["last"])
-    return _smoothed(triples, ["before", "middle"], probable, ["middle", "last"]).select("triple", "p0", "p1")
-
-
-def log_perplexities(docs: DataFrame) -> DataFrame:
-    """``(text_key, log_perplexity)`` of every different text of three words or more."""
-    texts = docs.select(text_key(F.col("text")).alias("text_key"), F.col("text").cast("binary").alias("text"))
-    own = texts.mapInArrow(_own_triples, "text_key bigint, half int, triple bigint, n int")
-    chance = F.when(F.col("half") == 0, F.col("p0")).otherwise(F.col("p1"))
-    # Copies of a text add to both sums alike.
-    return (
-        own.join(triple_probabilities(texts), "triple")
-        .groupBy("text_key")
-        .agg((-F.sum(F.col("n") * F.log(chance)) / F.sum("n")).alias("log_perplexity"))
-    )
-
-
 def _repeated_words(found: Words) -> np.ndarray:
     """Words of each document inside word windows that occur twice or more in it."""
     hashes, first = windows(found, REPEAT_WINDOW)
