@@ -17,6 +17,7 @@ from wordloom.llm import (
     language_id,
     line_dedup,
     perplexity,
+    simhash_join,
     toxicity,
     url_filter,
 )
@@ -118,3 +119,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     four-word shingles are at least 85 % alike."""
     docs = table(spark, folder, "documents")
     return jaccard_join.near_duplicate_classes(docs, size=4, threshold=85).drop("text_key")
+
+
+def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and its class of near-duplicates by it."""
+    return simhash_join.near_duplicate_classes(table(spark, folder, "documents")).drop("text_key")
