@@ -36,8 +36,10 @@ MIN_COUNT = 5
 # A variant's form is at least this many times as frequent.
 FORM_FACTOR = 5
 
-# Words in one block of a group, and the distinct words that a task counts at a time.
+# Words in one block of a group, words of all groups that are searched at a time, and
+# the distinct words that a task counts at a time.
 BLOCK = 4096
+BUCKET_WORDS = 30_000
 COUNTED_WORDS = 500_000
 
 _RUN = re.compile("[a-zÀ-ÿ]+")
@@ -77,19 +79,21 @@ def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return table, lengths
 
 
-def one_edit_apart(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes ``(a, b)`` of all pairs of sorted, distinct ``words`` that are exactly
-    one edit apart, in both directions."""
+def one_edit_apart(words: list[str], group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes ``(a, b)`` of all pairs of words in the same group that are exactly one
+    edit apart, in both directions. ``group`` numbers the groups from zero on; the words
+    of each are distinct and sorted."""
     table, length = _characters(words)
     n = len(words)
     same = table[1:] == table[:-1]
     # How many characters each word shares with the one before it.
     shared = np.concatenate([[-1], np.argmin(same, axis=1)]) if n else np.zeros(0, np.int64)
-    # Every word starts at the root, the empty prefix, with the first row of its matrix.
-    query, node = np.arange(n), np.zeros(n, dtype=np.int64)
+    starts = first_of_each(group)
+    shared[starts] = -1
+    # Every word starts at its group's root, the empty prefix, with the first row of its matrix.
+    query, node = np.arange(n), group
     low = np.full(n, 2, dtype=np.int8)
     middle, high = np.zeros(n, dtype=np.int8), np.ones(n, dtype=np.int8)
-    starts = np.zeros(min(n, 1), dtype=np.int64)
     found = []
     for depth in range(1, table.shape[1] - 1):
         # The prefixes of this length, and those that continue each shorter prefix.
@@ -138,33 +142,36 @@ def near_words(words: DataFrame) -> DataFrame:
     key = ["size", "backward", "half"]
     grouped = _groups(words)
     blocks = grouped.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members"))
-    # Block i meets block j in the group of both numbers, smaller one first.
+    # Block i meets block j under both numbers, smaller one first. A task gets many
+    # small groups at a time.
+    buckets = -(-4 * words.count() // BUCKET_WORDS) or 1
     placed = (
         grouped.join(blocks.filter("members > 1"), key)
         .withColumn("own", F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(*key, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "word", "n")
+        .withColumn("across", F.col("own") != F.col("other"))
+        .withColumn("spot", F.xxhash64(*key, F.least("own", "other"), F.greatest("own", "other")))
+        .select(F.pmod("spot", F.lit(buckets)).alias("bucket"), "spot", "size", "backward", "across", "own", "word", "n")
     )
 
     def search(group: pa.Table) -> pa.Table:
-        size, backward, i, j = (group.column(c)[0].as_py() for c in ("size", "backward", "i", "j"))
+        spot, size, backward, own, n = (
+            group.column(c).to_numpy() for c in ("spot", "size", "backward", "own", "n")
+        )
         words = group.column("word").to_pylist()
-        order = sorted(range(len(words)), key=(lambda k: words[k][::-1]) if backward else words.__getitem__)
-        a, b = one_edit_apart([words[k][::-1] if backward else words[k] for k in order])
-        order = np.array(order)
+        texts = [w[::-1] if back else w for w, back in zip(words, backward.tolist())]
+        order = np.array(sorted(range(len(words)), key=list(zip(spot.tolist(), texts)).__getitem__))
+        a, b = one_edit_apart([texts[k] for k in order], np.unique(spot, return_inverse=True)[1][order])
         a, b = order[a], order[b]
-        # Each pair counts in one group only: that of the shorter word's size, by the
-        # first halves if they are equal, and across blocks where there are several.
+        # Each pair counts once: in the group of the shorter word's size, by the first
+        # halves if they are equal, and across blocks where two meet.
         length = np.array([len(w) for w in words])
-        own = group.column("own").to_numpy()
-        counts = np.minimum(length[a], length[b]) == size
-        if i != j:
-            counts &= own[a] != own[b]
-        if backward:
-            half = np.unique([w[: size // 2] for w in words], return_inverse=True)[1]
-            counts &= half[a] != half[b]
+        across = group.column("across").to_numpy()
+        counts = (np.minimum(length[a], length[b]) == size[a]) & (~across[a] | (own[a] != own[b]))
+        a, b = a[counts], b[counts]
+        again = [back and words[x][:h] == words[y][:h] for x, y, h, back in zip(a, b, size[a] // 2, backward[a])]
+        counts = ~np.array(again, dtype=bool)
         a, b = a[counts], b[counts]
-        n = group.column("n").to_numpy()
         rank = np.empty(len(words), dtype=np.int64)
         rank[sorted(range(len(words)), key=words.__getitem__)] = np.arange(len(words))
         best_first = np.lexsort((rank[b], -n[b], a))
@@ -179,7 +186,7 @@ def near_words(words: DataFrame) -> DataFrame:
             }
         )
 
-    found = placed.groupBy(*key, "i", "j").applyInArrow(search, "word string, n_near bigint, best_n bigint, best string")
+    found = placed.groupBy("bucket").applyInArrow(search, "word string, n_near bigint, best_n bigint, best string")
     # The largest count comes first, then the smallest word.
     best = F.min(F.struct((-F.col("best_n")).alias("less"), "best"))
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("b")).select(
