@@ -230,6 +230,13 @@ def test_encoded_documents_decode_to_their_text(spark, rows):
     assert len(got) == len(docs) and all(r.decodes_to_text for r in got)
 
 
+def test_encoding_replaces_columns_with_its_names(spark):
+    vocabulary = byte_bpe.read_vocabulary(byte_bpe.default_vocabulary())
+    docs = spark.createDataFrame([("a b", "old", "old")], "text string, ids string, decoded string")
+    got = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, vocabulary), vocabulary)
+    assert sorted(got.columns) == ["decoded", "ids"] and bytes(got.first().decoded) == b"a b"
+
+
 def test_language(spark):
     known = [("en", "the cat and the dog were there with them"), ("de", "der hund und die katze sind nicht hier")]
     profiles = language_id.language_profiles(spark.createDataFrame(known * 5 + [(None, "xx")], "lang string, text string"))

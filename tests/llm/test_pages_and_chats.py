@@ -1,5 +1,9 @@
 """Web pages, URLs and conversations, made up for the tests."""
 
+import time
+
+import pytest
+
 import plain
 from wordloom.llm import chat_format, html_extraction, url_filter
 
@@ -33,6 +37,47 @@ def test_main_text_of_nested_and_split_articles(spark):
     }
 
 
+BODY = "<p>The first of two paragraphs.<p>And the second one, which is longer."
+TEXT = "The first of two paragraphs.\nAnd the second one, which is longer."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="content with-sidebar">{BODY}</div><div class="sidebar-left">Read also</div>',
+    f'<div class="post category-food tag-cookies">{BODY}</div><div class="cookieNotice">We use cookies</div>',
+    f'<div class="no-sidebar has-footer">{BODY}</div><div id="site-footer">us</div>',
+    f'<article><section>{BODY[:34]}</section><section class="related-work">{BODY[34:]}</section><div class="related-posts">More</div></article>',
+    f'<div class="post">{BODY}<div class="post-comments">Nice!</div></div>',
+    f'<div class="a"">{BODY}</div>', f"<div title=don't>{BODY}</div><p hidden>it's</p>", f'<div title="a > b" data-x=\'"\'>{BODY}</div>',
+    f"<table><tr><td>{BODY[3:31]}<tr><td>{BODY[34:]}</table>",
+])
+def test_common_layouts(page):
+    page = f"<body><nav>Home</nav>{page}<footer>us</footer></body>"
+    assert html_extraction.main_text(page, None) == TEXT
+
+
+@pytest.mark.parametrize("page, blocks", [
+    ("<a " * 300_000, 1), ("<table>" + "<tr><td>x<td>y" * 70_000, 140_000), ("<div>x" * 150_000, 150_000),
+    ("<div>x</b></section>" * 50_000, 50_000), ("<p x='" * 160_001, 1), ("<!-- " * 200_000, 0), ("<i>x" * 250_000, 1), ("x</td>" * 150_000, 150_000),
+])
+def test_unclosed_markup_takes_seconds(page, blocks):
+    """Pages of about a megabyte, made up for the test."""
+    began = time.monotonic()
+    assert sum(bool(text) for _, text, _ in html_extraction.text_blocks(page)) == blocks
+    assert time.monotonic() - began < 15
+
+
+def test_columns_with_the_names_of_results(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/", "old", BODY)], "page_id int, url string, text string, html string")
+    got = html_extraction.extract_main_text(pages)
+    assert got.columns == ["page_id", "url", "text"] and got.first().text == TEXT
+    assert not html_extraction.extract_main_text(pages.limit(0)).collect()
+    urls = pages.selectExpr("page_id", "url", "text AS verdict", "text AS rule", "text AS host", "text AS path")
+    rules = spark.createDataFrame([("block", "com", "/")], "action string, host string, path string")
+    judged = url_filter.judge_urls(urls, rules)
+    assert sorted(judged.columns) == sorted(set(judged.columns)) and judged.first().verdict == "block"
+    assert not url_filter.judge_urls(urls.limit(0), rules).collect()
+
+
 def test_url_rules(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/a/")]
     urls = [

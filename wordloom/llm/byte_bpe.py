@@ -165,8 +165,10 @@ def _columns(docs: DataFrame, without: str) -> str:
 
 
 def encode_texts(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
-    """All columns of ``docs`` with ``text`` replaced by ``ids``."""
+    """All columns of ``docs`` with ``text`` replaced by ``ids``; a column ``ids`` of its
+    own is dropped."""
     small_batches(docs.sparkSession)
+    docs = docs.drop("ids")
     vocabulary = tuple(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +190,9 @@ def encode_texts(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
 
 
 def decode_ids(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
-    """``encoded`` with the column ``decoded``: the bytes that ``ids`` stand for."""
+    """``encoded`` with the column ``decoded``: the bytes that ``ids`` stand for. It
+    replaces a column of that name."""
+    encoded = encoded.drop("decoded")
 
     def as_bytes(ids: np.ndarray) -> bytes:
         return b"".join(map(vocabulary.__getitem__, ids.tolist()))

@@ -5,8 +5,8 @@ the host, not for each page. A first pass scores every page's containers by the
 running text in them. Each container passes its score on to the outermost one
 around it that adds article text but no part of the page's frame, such as menus
 or sidebars, so headings and leads beside the longest box stay with it. The
-generalised path of that container (tags and classes from the body down, digits
-removed) gets the score as its share of the page's one vote. Spark adds
+generalised path of that container (tags and classes of the containers from the body
+down, digits removed) gets the score as its share of the page's one vote. Spark adds
 the votes per host. A second pass extracts every page again from the host's
 winning path; a page without such a container uses its own best one.
 
@@ -23,8 +23,9 @@ go to the first path in alphabetical order.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -35,9 +36,11 @@ from wordloom.llm.tables import small_batches, stored
 from wordloom.llm.url_filter import url_host
 from wordloom.operators.joins import small_side
 
+# A quote only opens a value after an equals sign. The pattern never goes back, so its
+# time grows with the length of a tag.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>"
     r"|<[!?][^>]*>",
     re.DOTALL,
 )
@@ -53,6 +56,8 @@ ASIDE_TAGS = {
     "dialog", "menu", "object", "canvas", "audio", "video", "fieldset",
 }
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar"}
+# A class or id names an aside if it has one of these words and otherwise only words
+# for boxes: "related-posts" does, "related-work" and "with-sidebar" don't.
 ASIDE_WORDS = {
     "ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo",
     "banner", "cookie", "cookies", "consent", "gdpr", "notice", "notices", "alert", "newsletter", "subscribe",
@@ -61,6 +66,13 @@ ASIDE_WORDS = {
     "respond", "share", "sharing", "social", "related", "recommended", "widget", "pagination", "login", "signup",
 }
 
+BOX_WORDS = {
+    "area", "articles", "background", "bar", "block", "body", "bottom", "box", "button", "buttons", "container",
+    "content", "desktop", "form", "global", "group", "icons", "inner", "item", "items", "left", "links", "list", "main",
+    "media", "mobile", "news", "outer", "page", "panel", "posts", "primary", "right", "row", "secondary", "section",
+    "site", "slot", "stories", "text", "toggle", "top", "unit", "user", "web", "wrap", "wrapper", "zone",
+}
+
 # Asides that frame a page: a container with more of them than the text inside it
 # reaches beyond the article.
 FRAME_TAGS = {"nav", "footer", "header", "aside"}
@@ -78,6 +90,13 @@ BLOCKS = STRUCTURE | {
     "caption", "details", "summary", "hgroup", "tbody", "thead", "tfoot", "option", "legend",
 }
 
+# Parts of a table that end where the next one of their kind begins.
+CELLS = {"td", "th"}
+ROWS = {"tr", "tbody", "thead", "tfoot"}
+
+# Containers that are told apart inside each other; text further down belongs to the last.
+MAX_DEPTH = 64
+
 # Void or empty elements never enclose anything, even if they are in the lists above.
 VOID = {"hr", "br", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 
@@ -92,16 +111,29 @@ def _names(attributes: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)}
 
 
-def _words(names: dict[str, str]) -> set[str]:
-    return set(re.split(r"[^a-z]+", f"{names.get('class', '')} {names.get('id', '')}".lower()))
+def _labels(names: dict[str, str]) -> Iterator[set[str]]:
+    """The words of every class and of the id."""
+    for label in f"{names.get('class', '')} {names.get('id', '')}".split():
+        yield {w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", label) if len(w) > 1}
+
+
+def _named(names: dict[str, str], wanted: set[str]) -> bool:
+    """True if a class or the id says that the element is one of the wanted boxes."""
+    for words in _labels(names):
+        found = words & wanted
+        # The header of a post is part of it, but its comments are not.
+        boxes = BOX_WORDS | ASIDE_WORDS if found <= {"header"} else BOX_WORDS | ASIDE_WORDS | ARTICLE_WORDS
+        if found and words <= boxes:
+            return True
+    return False
 
 
 def _is_main(tag: str, names: dict[str, str]) -> bool:
-    return tag in MAIN_TAGS or (tag not in {"html", "body"} and not ARTICLE_WORDS.isdisjoint(_words(names)))
+    return tag in MAIN_TAGS or (tag not in {"html", "body"} and any(w & ARTICLE_WORDS for w in _labels(names)))
 
 
 def _is_frame(tag: str, names: dict[str, str]) -> bool:
-    return tag in FRAME_TAGS or names.get("role", "").lower() in FRAME_ROLES or not FRAME_WORDS.isdisjoint(_words(names))
+    return tag in FRAME_TAGS or names.get("role", "").lower() in FRAME_ROLES or _named(names, FRAME_WORDS)
 
 
 def _is_aside(tag: str, names: dict[str, str], attributes: str, in_main: bool) -> bool:
@@ -111,7 +143,7 @@ def _is_aside(tag: str, names: dict[str, str], attributes: str, in_main: bool) -
         return True
     if tag in {"html", "body", "article", "main"}:
         return False
-    return not (ASIDE_WORDS - {"header"} if in_main else ASIDE_WORDS).isdisjoint(_words(names))
+    return _named(names, ASIDE_WORDS - {"header"} if in_main else ASIDE_WORDS)
 
 
 def _step(tag: str, names: dict[str, str]) -> str:
@@ -119,29 +151,71 @@ def _step(tag: str, names: dict[str, str]) -> str:
     return ".".join([tag, *classes])
 
 
+@dataclass
+class _Element:
+    tag: str
+    containers: tuple[str, ...]
+    aside: bool
+    in_main: bool
+
+
+class _Open:
+    """The elements that are open, innermost last."""
+
+    def __init__(self) -> None:
+        self.elements = [_Element("", (), False, False)]
+        self.tags: Counter[str] = Counter()
+
+    @property
+    def last(self) -> _Element:
+        return self.elements[-1]
+
+    def push(self, element: _Element) -> None:
+        self.elements.append(element)
+        self.tags[element.tag] += 1
+
+    def close(self, tag: str) -> None:
+        while self.tags[tag]:
+            closed = self.elements.pop().tag
+            self.tags[closed] -= 1
+            if closed == tag:
+                return
+
+    def end_cells(self, tag: str) -> None:
+        """Close the row or cell before one that begins, within the same table."""
+        ended = CELLS if tag in CELLS else CELLS | {"tr"} if tag == "tr" else CELLS | ROWS if tag in ROWS else set()
+        if not ended:
+            return
+        for k in range(len(self.elements) - 1, max(len(self.elements) - MAX_DEPTH, 0), -1):
+            found = self.elements[k].tag
+            if found == "table" or found in ROWS - ended:
+                return
+            if found in ended and (k == 1 or self.elements[k - 1].tag not in ended):
+                while len(self.elements) > k:
+                    self.tags[self.elements.pop().tag] -= 1
+                return
+
+
 def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """The page's blocks of text outside of asides: the paths of the containers
     around each, outermost first, its text and how much of it is links. An aside
     that frames the page comes as a block without text."""
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, is an aside, in the main text
+    inside = _Open()
     parts: list[str] = []
-    linked, link_from, at = 0, -1, 0
-
-    def containers() -> tuple[str, ...]:
-        return tuple(path for tag, path, _, _ in stack if tag in CONTAINERS)
+    size, linked, link_from, at = 0, 0, -1, 0
+    last_end = html.rfind(">")
 
     def block():
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            yield containers(), text, linked
-
-    def aside() -> bool:
-        return bool(stack) and stack[-1][2]
+            yield inside.last.containers, text, linked
 
     while at < len(html):
-        m = _MARKUP.search(html, at)
-        if not aside():
+        # Without another ">" the rest can't have a tag.
+        m = _MARKUP.search(html, at) if at <= last_end or html.find("<!--", at) >= 0 else None
+        if not inside.last.aside:
             parts.append(html[at : m.start() if m else len(html)])
+            size += len(parts[-1])
         if not m:
             break
         at = m.end()
@@ -151,7 +225,6 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif tag == "a":
-            size = sum(map(len, parts))
             if link_from >= 0:
                 linked += size - link_from
             link_from = -1 if closing else size
@@ -159,27 +232,24 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             parts.append(" ")
         elif tag in BLOCKS:
             yield from block()
-            parts, linked, link_from = [], 0, -1
-            if tag in STRUCTURE and tag not in VOID:
-                if closing:
-                    open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-                    if open_at is not None:
-                        del stack[open_at:]
-                else:
-                    names = _names(m[3])
-                    above = stack[-1] if stack else ("", "", False, False)
-                    in_main = above[3] or _is_main(tag, names)
-                    is_aside = _is_aside(tag, names, m[3], in_main)
-                    if is_aside and not above[2] and _is_frame(tag, names):
-                        yield containers(), "", 0
-                    stack.append(
-                        (
-                            tag,
-                            f"{above[1]}>{_step(tag, names)}" if above[1] else _step(tag, names),
-                            above[2] or is_aside,
-                            in_main,
-                        )
-                    )
+            parts, size, linked, link_from = [], 0, 0, -1
+            if (tag not in STRUCTURE and tag not in ROWS) or tag in VOID:
+                continue
+            if closing:
+                inside.close(tag)
+                continue
+            inside.end_cells(tag)
+            above = inside.last
+            names = _names(m[3])
+            in_main = above.in_main or _is_main(tag, names)
+            is_aside = _is_aside(tag, names, m[3], in_main)
+            if is_aside and not above.aside and _is_frame(tag, names):
+                yield above.containers, "", 0
+            containers = above.containers
+            if tag in CONTAINERS and len(containers) < MAX_DEPTH:
+                path = f"{containers[-1]}>" if containers else ""
+                containers = (*containers, path + _step(tag, names))
+            inside.push(_Element(tag, containers, above.aside or is_aside, in_main))
     yield from block()
 
 
@@ -268,7 +338,8 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """All columns of ``pages`` (with ``url`` and ``html``) but ``html``, and ``text``.
+    """All columns of ``pages`` (with ``url`` and ``html``) but ``html``, and ``text``,
+    which replaces a column of that name.
 
     The winning paths go to the pages while their measured size allows it;
     beyond that pages are shuffled by host.
@@ -277,7 +348,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     winners = small_side(
         stored(host_paths(pages), "host-paths").select(F.col("host").alias("_host"), F.col("path").alias("_path"))
     )
-    rest = [f for f in pages.schema.fields if f.name != "html"]
+    rest = [f for f in pages.schema.fields if f.name not in ("html", "text")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,7 +57,8 @@ def _expressions(host: Column, path: Column, labels: int, depth: int) -> Column:
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``pages`` (with ``url``) and the columns ``host``, ``path``, ``rule`` (the
-    winning rule's host and path, null without one) and ``verdict``.
+    winning rule's host and path, null without one) and ``verdict``, which replace
+    columns of these names.
 
     ``rules`` has ``host``, ``path`` and ``action`` (``allow`` or ``block``).
     """
@@ -72,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
             F.substring(F.sha2(rule, 256), 1, SHORT_DIGITS).alias("short"),
         )
     )
-    judged = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    judged = pages.drop("rule", "verdict").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     best = (
         judged.select("host", "path")
         .distinct()
