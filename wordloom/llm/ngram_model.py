@@ -40,7 +40,7 @@ from wordloom.llm.words import Run, Words, mixed, runs, windows, words
 SHARE = 1e-6
 
 # Words that a task looks at together, and that one range of hashes may stand for.
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 600_000
 RANGE_WORDS = 6_000_000
 
 # Bits of a word's number in the counts; the lowest six are its shape.
@@ -332,7 +332,8 @@ def _score(pairs: DataFrame, texts: DataFrame, vocabulary: Vocabulary, share: fl
             owner = 2 * owner + half[owner]
             order = np.argsort(keys)
             keys, owner = keys[order], owner[order]
-            here = np.isin(keys, known)
+            # Both are sorted, so no table of them is needed.
+            here = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) else np.zeros(len(keys), dtype=bool)
             sums = np.zeros(2 * len(sizes) + 2)
             found = log_sums(keys[here], owner[here], known, known_counts)
             sums[: len(found)] = found
