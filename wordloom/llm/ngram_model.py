@@ -41,7 +41,7 @@ SHARE = 1e-6
 
 # Words that a task looks at together, and that one range of hashes may stand for.
 BLOCK_WORDS = 600_000
-RANGE_WORDS = 6_000_000
+RANGE_WORDS = 1_000_000
 
 # Bits of a word's number in the counts; the lowest six are its shape.
 WORD_BITS = 48
