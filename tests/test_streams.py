@@ -8,6 +8,7 @@ import pytest
 
 from wordloom.streaming import corpus as corpus_stream
 from wordloom.streaming import requests as request_stream
+from wordloom.streaming import standing
 
 FILES_SCHEMA = (
     "file_id bigint, input_root string, rel_path string, is_dir boolean, "
@@ -125,3 +126,28 @@ def test_search_answers_each_request_once(spark, scratch):
     _run(request_stream.start_search, stream(), index, out, ckpt)
     got = sorted(tuple(r) for r in request_stream.answers(spark, out).collect())
     assert got == [(2, "a", 1.5), (2, "b", 2.0), (3, "c", 8.0)]
+
+
+def test_standing_queries_report_each_match_once(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    lines = spark.createDataFrame(
+        [(1, 0, "run fast"), (2, 0, "Fast"), (2, 5, "they RUN"), (3, 0, "run"), (4, 0, "fast run"), (5, 0, "fast run")], LINES_SCHEMA
+    )
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    asked = [(1, 0, ["fast", "RUN,run"]), (1, 0, ["fast", "RUN,run"]), (2, 2, ["run fast"]), (3, 2, ["run"]), (4, 0, [","]), (5, 9, ["run"])]
+    log = spark.createDataFrame([(i, at(m), at(m + 99), "u", None, words) for i, m, words in asked], LOG_SCHEMA)
+
+    def run():
+        stream = spark.readStream.schema(FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        _run(standing.start_standing_queries, stream, lines, log, out, ckpt)
+
+    _land(spark, [_entry(1, "/c/main", "_hidden", 1)], FILES_SCHEMA, landing, "s1", 1000)
+    run()
+    assert standing.matches(spark, out).count() == 0
+    _land(spark, [_entry(2, "/c/main", "a", 2)], FILES_SCHEMA, landing, "s2", 2000)
+    _land(spark, [_entry(3, "/c/main", "b", 3), _entry(4, "/c/extra", "a", 4)], FILES_SCHEMA, landing, "s3", 3000)
+    run()
+    run()
+    got = sorted(tuple(r) for r in standing.matches(spark, out).collect())
+    # File 2 arrived at the moment of request 3, which is too early to answer it.
+    assert got == [(1, 2, "a"), (1, 4, "a"), (3, 3, "b"), (3, 4, "a")]

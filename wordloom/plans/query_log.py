@@ -20,7 +20,8 @@ from wordloom.sources import corpus
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def _live_requests(spark: SparkSession, folder: str) -> DataFrame:
+def live_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged requests for the current corpus, one row each."""
     requests = request_plans.unique_requests(request_plans.requests_table(spark, folder))
     return requests.filter(F.coalesce("index_name", F.lit(request_plans.LIVE)) == request_plans.LIVE)
 
@@ -35,7 +36,7 @@ def query_corrections(spark: SparkSession, folder: str) -> DataFrame:
     lacks: ``(term, suggestion, df, n_requests)``."""
     known = _vocabulary(spark, folder)
     asked = (
-        _live_requests(spark, folder)
+        live_requests(spark, folder)
         .select("request_id", F.explode(F.array_distinct(pieces_column(F.col("words")))).alias("term"))
         .groupBy("term").agg(F.count("*").alias("n_requests"))
     )
@@ -52,7 +53,7 @@ def search_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Answers of the live requests over the files that were listed when each was sent:
     ``(request_id, doc, score)``."""
     pieces = materialized(
-        _live_requests(spark, folder)
+        live_requests(spark, folder)
         .select("request_id", F.col("submitted_at").alias("at"), F.explode(pieces_column(F.col("words"))).alias("term"))
         .groupBy("request_id", "at", "term").agg(F.count("*").alias("times"))
     )
@@ -93,7 +94,7 @@ def search_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the phrases that clients asked for, weighted like terms:
     ``(phrase, doc, tf, tfidf)``."""
-    asked = _live_requests(spark, folder).select(F.explode(pieces_column(F.col("words"))).alias("piece")).distinct()
+    asked = live_requests(spark, folder).select(F.explode(pieces_column(F.col("words"))).alias("piece")).distinct()
     wanted = asked.select(line_terms(F.col("piece")).alias("terms")).filter(F.size("terms") > 1).distinct()
     # Different terms may read alike once they are joined, so they are kept as they are.
     places = phrases.phrase_occurrences(
@@ -107,6 +108,34 @@ def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def result_snippets(spark: SparkSession, folder: str) -> DataFrame:
+    """Result pages of the live requests: their ten best documents, each with the line that
+    has most of the query's terms: ``(request_id, rank, doc, score, file_id, byte_offset,
+    line, n_terms)``."""
+    asked = live_requests(spark, folder).select(
+        "request_id", F.array_sort(F.array_distinct(pieces_column(F.col("words")))).alias("query")
+    )
+    shown = materialized(request_plans.search_top_k(spark, folder).join(asked, "request_id"))
+    # Requests with the same terms share their lines.
+    pages = shown.select("query", "doc").distinct()
+    wanted = small_side(pages.select("query", "doc", F.explode("query").alias("term")), materialize=True)
+    lines = file_plans.scan(spark, folder)
+    where = ["doc", "file_id", "byte_offset"]
+    terms = lines.select(*where, F.explode(F.array_distinct(line_terms(F.col("line")))).alias("term"))
+    matched = terms.join(wanted, ["doc", "term"]).groupBy("query", *where).agg(F.count("*").alias("n_terms"))
+    best = matched.groupBy("query", "doc").agg(
+        F.min(F.struct((-F.col("n_terms")).alias("less"), "file_id", "byte_offset")).alias("b")
+    )
+    places = materialized(best.select("query", "doc", "b.file_id", "b.byte_offset", (-F.col("b.less")).alias("n_terms")))
+    chosen = small_side(places.select("file_id", "byte_offset").distinct())
+    texts = lines.select("file_id", "byte_offset", "line").join(chosen, ["file_id", "byte_offset"])
+    return (
+        shown.join(places, ["query", "doc"])
+        .join(texts, ["file_id", "byte_offset"])
+        .select("request_id", "rank", "doc", "score", "file_id", "byte_offset", "line", "n_terms")
+    )
+
+
 def wildcard_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus terms that the log's wildcard patterns stand for: ``(pattern, term, df)``.
 
@@ -210,6 +239,16 @@ counted AS (SELECT *, count(*) OVER (PARTITION BY ts) AS df FROM found WHERE tf
 SELECT array_to_string(ts, ' ') AS phrase, doc, tf, (1 + log10(tf)) * log10(1 + n_docs // df) AS tfidf FROM counted, n
 """
 
+SNIPPETS_SQL = f"""
+WITH top AS ({request_plans.REQUEST_TOP_SQL}), {sql_parts.CORPUS_ENTRIES}, {sql_parts.CORPUS_LINES}, {_LIVE_PIECES},
+cut AS (SELECT *, list_transform(regexp_extract_all(line, '{PLAIN_TERM_PATTERN}'), lambda t: {sql_parts.lower_term("t")}) AS own FROM scan),
+asked AS (SELECT request_id, list(DISTINCT term) AS terms FROM live GROUP BY ALL)
+SELECT DISTINCT ON (request_id, rank) request_id, rank, doc, score, file_id, byte_offset, line,
+       len(list_intersect(terms, own)) AS n_terms
+FROM top JOIN asked USING (request_id) JOIN cut USING (doc)
+ORDER BY request_id, rank, n_terms DESC, file_id, byte_offset
+"""
+
 WILDCARDS_SQL = f"""
 WITH {sql_parts.FILE_INDEX}, {request_plans._PIECES},
 asked AS (SELECT DISTINCT CASE WHEN contains(term, '*') THEN term WHEN length(term) >= 5
