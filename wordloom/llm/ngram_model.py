@@ -46,7 +46,7 @@ RANGE_WORDS = 1_000_000
 # Bits of a word's number in the counts; the lowest six are its shape.
 WORD_BITS = 48
 
-# Tokens whose statistics travel in one row.
+# Tokens whose statistics travel in one row, and pairs that are rated together.
 CHUNK = 1 << 16
 
 # Kinds of characters that tell the shapes of rare words apart.
@@ -305,16 +305,21 @@ def _score(pairs: DataFrame, texts: DataFrame, vocabulary: Vocabulary, share: fl
     def log_sums(keys: np.ndarray, owner: np.ndarray, keyed: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Sum of log probabilities for each owner. The last bit of an owner's
         number is its half; ``keyed`` and ``counts`` are known pairs."""
-        n = np.zeros((len(keys), 2), dtype=np.int64)
-        if len(keyed):
-            at = np.minimum(np.searchsorted(keyed, keys), len(keyed) - 1)
-            n = np.where((keyed[at] == keys)[:, None], counts[at], 0)
-        first, second = vocabulary.both(keys)
-        logs = np.zeros(len(keys))
-        for half, model in enumerate(models):
-            own = owner & 1 == half
-            logs[own] = model.log_probability(first[own], second[own], n[own, half]) - vocabulary.cost[second[own]]
-        return np.bincount(owner, weights=logs, minlength=int(owner.max(initial=0)) + 1)
+        sums = np.zeros(int(owner.max(initial=0)) + 1)
+        # In pieces, so that the temporary arrays stay small.
+        for low in range(0, len(keys), CHUNK):
+            some, of = keys[low : low + CHUNK], owner[low : low + CHUNK]
+            n = np.zeros((len(some), 2), dtype=np.int64)
+            if len(keyed):
+                at = np.minimum(np.searchsorted(keyed, some), len(keyed) - 1)
+                n = np.where((keyed[at] == some)[:, None], counts[at], 0)
+            first, second = vocabulary.both(some)
+            logs = np.zeros(len(some))
+            for half, model in enumerate(models):
+                own = of & 1 == half
+                logs[own] = model.log_probability(first[own], second[own], n[own, half]) - vocabulary.cost[second[own]]
+            sums += np.bincount(of, weights=logs, minlength=len(sums))
+        return sums
 
     ask = "part int, block bigint, keys binary, owners binary, texts binary, sums binary, sizes binary"
     columns = [x.split()[0] for x in ask.split(", ")]
