@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import LINE_BREAK_PATTERN
 from wordloom.operators import counting, weighting
+from wordloom.operators.joins import materialized
 from wordloom.plans import sql_parts
 from wordloom.operators.tokenize import tokenize_text
 from wordloom.sources import corpus
@@ -25,7 +26,7 @@ def grouped_corpus_index(
     )
     counts = counting.doc_word_count(tokenize_text(unique, doc_col, text_col))
     n_docs = rows.agg(F.countDistinct(doc_col).cast("bigint").alias("n_docs"))
-    return weighting.index_from_counts(counts, n_docs, division)
+    return weighting.index_from_stored_weights(materialized(counting.term_frequency(counts)), n_docs, division)
 
 
 def conversation_tfidf(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,18 +192,27 @@ def build_index_table(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def search_stored_index(
-    spark: SparkSession, folder: str, words=DEFAULT_QUERY, out: str | None = None
+    spark: SparkSession,
+    folder: str,
+    words=DEFAULT_QUERY,
+    out: str | None = None,
+    division: str = "floor",
 ) -> DataFrame:
     """Build the stored index of the documents table, then answer the query
     from the stored index alone: ``(doc, score)``."""
     require_pieces(words)
     out = out or new_work_dir(spark, "documents-index")
-    build_stored_index(
-        spark, _counts(spark, folder), _n_docs(spark, folder), out, division="floor"
-    )
+    build_stored_index(spark, _counts(spark, folder), _n_docs(spark, folder), out, division)
     return search_ops.search(spark, read_stored_index(spark, out), words)
 
 
+def search_real_idf_stored(
+    spark: SparkSession, folder: str, words=DEFAULT_QUERY, out: str | None = None
+) -> DataFrame:
+    """Like :func:`search_stored_index`, from an index with real-division IDF."""
+    return search_stored_index(spark, folder, words, out, "real")
+
+
 def weights_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the term counts as ``term#####doc<TAB>tf`` text in byte order of
     the packed key; returns the written lines read back as ``(seq, line)``."""

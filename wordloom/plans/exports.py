@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.query import require_pieces
-from wordloom.functions.records import parse_records
+from wordloom.functions.records import KEY_DELIMITER, parse_records
 from wordloom.operators import search as search_ops, weighting
 from wordloom.operators.counting import log_weight
+from wordloom.operators.joins import materialized
 from wordloom.plans import sql_parts
 from wordloom.session import new_work_dir
 from wordloom.sources import corpus, fs, textfiles
@@ -31,6 +32,7 @@ NEW_INDEX_EXPORT = "index_2026_11"
 LOOKUP_QUERY = ["The", "of,and", "the", "zqnone", "C#", ""]
 SEARCH_QUERY = ["The", "of,and", "the", "zqnone", "Run fast", "spark!"]
 MULTI_INDEX_QUERY = ["the", "Of", "and,des", "zqnone"]
+SEVERAL_INDEXES_QUERY = ["Of", "the,in", "OF", "c#", "zqnone", "Run fast"]
 
 # Relative difference above which two stored values count as changed.
 CHANGE_TOLERANCE = 1e-9
@@ -57,6 +59,14 @@ def load_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     )
 
 
+def catalog_size(spark: SparkSession, folder: str, name: str) -> int:
+    """Documents of the corpus behind an export; fails if the catalog lacks it."""
+    listed = catalog_table(spark, folder).filter(F.col("export_name") == name).select("n_docs").first()
+    if listed is None:
+        raise LookupError(f"export {name} is not in the catalog")
+    return int(listed.n_docs)
+
+
 def weights_load(spark: SparkSession, folder: str, name: str = WEIGHTS_EXPORT) -> DataFrame:
     """Load one stored matrix as ``(term, doc, value)``."""
     return load_export(spark, folder, name)
@@ -75,14 +85,10 @@ def index_from_weights(
     taken from the catalog: ``(term, doc, tfidf)``. The catalog (one row per
     export) is checked first, so a missing export fails before any record is
     read."""
-    listed = (
-        catalog_table(spark, folder).filter(F.col("export_name") == name).select("n_docs").first()
-    )
-    if listed is None:
-        raise LookupError(f"export {name} is not in the catalog")
-    weights = load_export(spark, folder, name).withColumnRenamed("value", "wf")
-    size = spark.createDataFrame([(int(listed.n_docs),)], "n_docs bigint")
-    return weighting.index_from_weights(weights, size, division)
+    n_docs = catalog_size(spark, folder, name)
+    weights = materialized(load_export(spark, folder, name).withColumnRenamed("value", "wf"))
+    size = spark.createDataFrame([(n_docs,)], "n_docs bigint")
+    return weighting.index_from_stored_weights(weights, size, division)
 
 
 def validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,6 +269,68 @@ def multi_index_search(
     return search_ops.search(spark, index, words)
 
 
+def multi_index_search_job(
+    spark: SparkSession,
+    folder: str,
+    names: str = f"{OLD_INDEX_EXPORT},{NEW_INDEX_EXPORT}",
+    words=SEVERAL_INDEXES_QUERY,
+    out: str | None = None,
+) -> DataFrame:
+    """Search the stored text indexes of a comma-separated list as one input and write
+    ``doc<TAB>score`` lines ordered by document name; returns ``(doc, score)`` read back.
+
+    An empty query fails before anything is read. An index that doesn't exist or has
+    a malformed record fails the job."""
+    require_pieces(words)
+    out = out or new_work_dir(spark, "search-output")
+    fs.refuse_existing(spark, out)
+    wanted = sorted({name for name in names.split(",") if name})
+    known = export_records(spark, folder, wanted).select("export_name").union(
+        catalog_table(spark, folder).select("export_name")
+    )
+    missing = set(wanted) - {r.export_name for r in known.filter(F.col("export_name").isin(wanted)).distinct().collect()}
+    if missing or not wanted:
+        raise LookupError(f"no such index: {', '.join(sorted(missing)) or names!r}")
+    textfiles.write_scores_text(spark, multi_index_search(spark, folder, wanted, words), out)
+    return textfiles.read_scores_text(spark, out).select("doc", "score")
+
+
+def export_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every export again from its parsed records and compare the files with the
+    source: ``(export_name, part_file, line_no, status, written)``.
+
+    ``status`` is ``same``, ``changed`` or, for records that can't be parsed and aren't
+    written, ``malformed``. Each export gets a folder of its own below ``out``. Counts
+    are written as whole numbers if they are, all other values as Java prints doubles.
+    Records are sorted once and stored; the files keep that order, so a line and its
+    record have the same number.
+    """
+    out = out or new_work_dir(spark, "exports-again")
+    fs.refuse_existing(spark, out)
+    kinds = catalog_table(spark, folder).select("export_name", "kind")
+    parsed = parse_records(exports_table(spark, folder)).join(F.broadcast(kinds), "export_name", "left")
+    value = F.col("value")
+    whole = (F.col("kind") == "counts") & (value == F.floor(value))
+    text = F.when(whole, value.cast("bigint").cast("string")).otherwise(value.cast("string"))
+    key = ["export_name", "part_file", "line_no"]
+    line = F.concat("term", F.lit(KEY_DELIMITER), "doc", F.lit(textfiles.VALUE_SEPARATOR), text)
+    good = parsed.filter(F.col("status") == "ok").select(*key, "record", line.alias("line"))
+    ordered = materialized(good.orderBy(*key))
+    result = parsed.filter(F.col("status") != "ok").select(
+        *key, F.lit("malformed").alias("status"), F.lit(None).cast("string").alias("written")
+    )
+    # One row per export folder, as in the catalog.
+    for row in ordered.select("export_name").distinct().orderBy("export_name").collect():
+        records = ordered.filter(F.col("export_name") == row.export_name)
+        path = f"{out.rstrip('/')}/{row.export_name}"
+        records.select("line").write.mode("errorifexists").text(path)
+        written = textfiles.read_numbered_lines(spark, path).withColumnRenamed("line", "written")
+        status = F.when(F.col("written").eqNullSafe(F.col("record")), "same").otherwise("changed")
+        compared = textfiles.numbered(records).join(written, "seq", "left")
+        result = result.unionByName(compared.select(*key, status.alias("status"), "written"))
+    return result
+
+
 # --------------------------------------------------------------------------
 # DuckDB statements stating what the jobs above return, over views named
 # ``index_exports`` and ``index_catalog``; tests compare the jobs with them.
@@ -338,10 +406,15 @@ WITH {_PARSED}, {sql_parts.query_pieces(SEARCH_QUERY)}
 SELECT r.doc, sum(r.value) AS score
 FROM ({_export_rows(NEW_INDEX_EXPORT)}) r JOIN pieces ON r.term = pieces.term GROUP BY r.doc
 """
-TWO_INDEX_SEARCH_SQL = f"""
-WITH {_PARSED}, {sql_parts.query_pieces(MULTI_INDEX_QUERY)}
+def _two_index_search(words: list[str]) -> str:
+    return f"""
+WITH {_PARSED}, {sql_parts.query_pieces(words)}
 SELECT p.p_doc AS doc, sum(p.p_value) AS score
 FROM parsed p JOIN pieces ON p.p_term = pieces.term
 WHERE p.export_name IN ('{OLD_INDEX_EXPORT}', '{NEW_INDEX_EXPORT}') AND p.status = 'ok'
 GROUP BY p.p_doc
 """
+
+
+TWO_INDEX_SEARCH_SQL = _two_index_search(MULTI_INDEX_QUERY)
+STORED_TWO_INDEX_SEARCH_SQL = _two_index_search(SEVERAL_INDEXES_QUERY)

@@ -51,7 +51,16 @@ def listing_counts(
     document. ``file_lines`` may pass in
     the result of :func:`corpus.listing_file_lines` when a job already has it.
     """
-    entries = small_side(corpus.listing_entries(files, folders).select("file_id", "doc"))
+    entries = corpus.listing_entries(files, folders).select("file_id", "doc")
+    return counts_by(entries, lines, ["doc"], file_lines)
+
+
+def counts_by(
+    entries: DataFrame, lines: DataFrame, keys: list[str], file_lines: DataFrame | None = None
+) -> DataFrame:
+    """``(term, *keys, tf)``: term counts of the files in ``entries``, added up by
+    columns of that table."""
+    entries = small_side(entries)
     if file_lines is None:
         file_lines = corpus.listing_file_lines(corpus.lines_of(lines, entries))
     per_file = counting.doc_word_count(
@@ -59,7 +68,7 @@ def listing_counts(
     ).withColumnRenamed("doc", "file_id")
     return (
         per_file.join(entries, "file_id")
-        .groupBy("term", "doc")
+        .groupBy("term", *keys)
         .agg(F.sum("tf").cast("bigint").alias("tf"))
     )
 

@@ -197,7 +197,7 @@ def request_sessions(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB statements stating what the jobs above return; tests compare the jobs with them.
 # --------------------------------------------------------------------------
 
-_LIVE_PIECES = f"{request_plans._PIECES},\nlive AS (SELECT * FROM rp WHERE index_key = 'live')"
+_LIVE_PIECES = f"{request_plans.PIECES},\nlive AS (SELECT * FROM rp WHERE index_key = 'live')"
 
 CORRECTIONS_SQL = f"""
 WITH {sql_parts.FILE_INDEX}, {_LIVE_PIECES},
@@ -250,7 +250,7 @@ ORDER BY request_id, rank, n_terms DESC, file_id, byte_offset
 """
 
 WILDCARDS_SQL = f"""
-WITH {sql_parts.FILE_INDEX}, {request_plans._PIECES},
+WITH {sql_parts.FILE_INDEX}, {request_plans.PIECES},
 asked AS (SELECT DISTINCT CASE WHEN contains(term, '*') THEN term WHEN length(term) >= 5
           THEN substr(term, 1, 2) || '*' || substr(term, length(term) - 1) END AS pattern FROM rp)
 SELECT pattern, term, df FROM asked JOIN dfs ON term LIKE

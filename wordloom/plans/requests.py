@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.ordering import ranked_top
 from wordloom.functions.query import pieces_column
 from wordloom.functions.records import parse_records
-from wordloom.operators import weighting
+from wordloom.operators import counting, weighting
 from wordloom.operators.joins import BROADCAST_MAX_BYTES, materialized, measured_bytes, small_side
 from wordloom.plans import exports as export_plans, files as file_plans, sql_parts
 from wordloom.sources import corpus
@@ -112,7 +112,8 @@ def searchable_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every index a request may name, as one table
     ``(index_key, term, doc, value)``: the live index of the file corpus and
     the good records of every export of kind ``index``."""
-    live = file_plans.live_index(spark, folder).select(
+    weights = materialized(counting.term_frequency(file_plans.counts(spark, folder)))
+    live = weighting.index_from_stored_weights(weights, file_plans.n_docs(spark, folder)).select(
         F.lit(LIVE).alias("index_key"), "term", "doc", F.col("tfidf").alias("value")
     )
     names = (
@@ -256,7 +257,7 @@ def zero_result_requests(spark: SparkSession, folder: str) -> DataFrame:
 # folder's tables; tests compare the jobs with them.
 # --------------------------------------------------------------------------
 
-_PIECES = (
+PIECES = (
     "req AS (SELECT DISTINCT ON (request_id) * FROM search_requests),\n"
     "arr AS (SELECT request_id, user_ref, coalesce(index_name, 'live') AS index_key, "
     "list_filter(flatten(list_transform(coalesce(words, []::VARCHAR[]), "
@@ -266,16 +267,16 @@ _PIECES = (
     + " AS term FROM arr)"
 )
 
-NORMALISED_TERMS_SQL = f"WITH {_PIECES} SELECT request_id, pos, term FROM rp"
+NORMALISED_TERMS_SQL = f"WITH {PIECES} SELECT request_id, pos, term FROM rp"
 TERM_USAGE_SQL = f"""
-WITH {_PIECES}
+WITH {PIECES}
 SELECT term, count(*) AS n_uses, count(DISTINCT request_id) AS n_requests,
        count(DISTINCT user_ref) AS n_clients
 FROM rp GROUP BY term
 """
 _ANSWERS = f"""{sql_parts.FILE_INDEX},
 {sql_parts.parsed_records("index_exports")},
-{_PIECES},
+{PIECES},
 all_idx AS (SELECT 'live' AS index_key, term, doc, tfidf AS value FROM idx
             UNION ALL
             SELECT p.export_name, p.p_term, p.p_doc, p.p_value FROM parsed p

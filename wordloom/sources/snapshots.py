@@ -64,3 +64,12 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     if row is None:
         raise FileNotFoundError(f"version {version} is not published below {root}")
     return spark.read.parquet(row.path)
+
+
+def version_rows(spark: SparkSession, root: str) -> DataFrame:
+    """``(version, n_rows)`` of every committed version, as its readers find it."""
+    if not fs.exists(spark, _commits(root)):
+        return spark.createDataFrame([], "version bigint, n_rows bigint")
+    copies = spark.read.parquet(_commits(root)).groupBy("version").agg(F.min("path").alias("path"))
+    counted = [(r.version, spark.read.parquet(r.path).count()) for r in copies.collect()]
+    return spark.createDataFrame(counted, "version bigint, n_rows bigint")

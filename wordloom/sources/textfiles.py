@@ -87,6 +87,18 @@ def write_scores_text(spark: SparkSession, scores: DataFrame, out: str) -> None:
     )
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with their 1-based position ``seq`` in partition order, which is also
+    the order of the files that writing them gives. They must be stored, so that each
+    run finds the same partitions."""
+    marked = rows.withColumn("_id", F.monotonically_increasing_id()).withColumn("_part", F.spark_partition_id())
+    parts = marked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("_part", "_first", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_start"))
+    seq = (F.col("_start") + F.col("_id") - F.col("_first") + 1).cast("bigint")
+    return marked.join(starts, "_part").select(*rows.columns, seq.alias("seq"))
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` with their 1-based position
     ``seq`` when the files are read in name order: ``(seq, line)``.

@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordloom.operators import weighting
+from wordloom.operators import counting, weighting
+from wordloom.operators.joins import materialized
 from wordloom.plans.files import listing_counts
 from wordloom.sources import corpus, fs, snapshots
+from wordloom.sources.partitions import write_batch
 
 
 # The first batches may hold no terms or no documents, so the readers state the columns.
@@ -46,21 +48,11 @@ def index_root(root: str) -> str:
     return f"{root.rstrip('/')}/index"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def _delta_step(lines: DataFrame, root: str):
     def step(entries: DataFrame, batch_id: int) -> None:
         chosen = corpus.listing_entries(entries)
-        _write_batch(listing_counts(entries, lines), counts_path(root), batch_id)
-        _write_batch(chosen.select("doc").distinct(), names_path(root), batch_id)
+        write_batch(listing_counts(entries, lines), counts_path(root), batch_id)
+        write_batch(chosen.select("doc").distinct(), names_path(root), batch_id)
 
     return step
 
@@ -99,9 +91,8 @@ def _index_step(lines: DataFrame, root: str):
     def step(entries: DataFrame, batch_id: int) -> None:
         deltas(entries, batch_id)
         spark = entries.sparkSession
-        index = weighting.index_from_counts(
-            current_counts(spark, root), received_size(spark, root)
-        )
+        weights = materialized(counting.term_frequency(current_counts(spark, root)))
+        index = weighting.index_from_stored_weights(weights, received_size(spark, root))
         snapshots.publish(spark, index.orderBy("term", "doc"), index_root(root), batch_id)
 
     return step
