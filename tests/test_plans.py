@@ -5,6 +5,7 @@ import os
 import pytest
 
 from compare import data_root
+from wordloom.operators.phrases import phrase_occurrences
 from wordloom.operators.search import search
 from wordloom.plans import documents, exports, files, requests
 from wordloom.sources.stored_index import read_stored_index
@@ -41,3 +42,11 @@ def test_stored_search_pushes_terms_into_the_scan(spark, scratch):
 def test_documents_scan_reads_only_needed_columns(spark):
     plan = _plan(documents.doc_word_count(spark, os.path.join(data_root(), "sf0.001")))
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_phrases_are_found_where_the_lines_are(spark):
+    lines = spark.createDataFrame([("a", "No no, no no river"), ("b", "no")], "doc string, line string")
+    phrases = spark.createDataFrame([("x", ["no", "no"]), ("y", ["no", "no", "river"])], "phrase string, terms array<string>")
+    found = phrase_occurrences(lines, phrases, ["doc"])
+    assert sorted(map(tuple, found.collect())) == [("x", "a", 0), ("x", "a", 3), ("y", "a", 3)]
+    assert "Exchange hashpartitioning" not in _plan(found)

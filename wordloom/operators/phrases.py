@@ -1,8 +1,8 @@
-"""Phrase search: runs of consecutive terms, found by the positions of their pairs.
+"""Phrase search: runs of consecutive terms, found by their first two.
 
-A phrase is looked up by its pairs of neighbouring terms, which are much rarer than the
-terms alone. Each pair found says where its phrase would begin; the phrase is there if
-all of its pairs agree on that place.
+A pair of neighbouring terms is much rarer than the terms alone. Where the first two
+terms of a phrase stand together, the terms that follow in the line are compared with the
+rest of the phrase, so an occurrence is settled where its line was read.
 """
 
 from __future__ import annotations
@@ -24,20 +24,21 @@ def phrase_occurrences(lines: DataFrame, phrases: DataFrame, where: list[str]) -
     """``(phrase, *where, start)``: every place in ``lines.line`` where a phrase begins.
 
     ``phrases`` has ``(phrase, terms)`` with two terms or more, and ``where`` names the
-    columns that tell lines apart. Occurrences may overlap; none spans lines.
+    columns that go with each place. Occurrences may overlap; none spans lines.
     """
     wanted = small_side(
-        phrases.select("phrase", F.size("terms").alias("_n"), F.posexplode(term_pairs(F.col("terms"))).alias("_j", "_pair"))
-        .select("phrase", "_n", "_j", "_pair.*"),
+        phrases.select("phrase", F.col("terms").alias("_terms"), F.get("terms", F.lit(0)).alias("first"), F.get("terms", F.lit(1)).alias("second")),
         materialize=True,
     )
-    placed = lines.select(*where, F.posexplode(term_pairs(line_terms(F.col("line")))).alias("_p", "_pair")).select(
-        *where, "_p", "_pair.*"
+    longest = wanted.agg(F.max(F.size("_terms"))).first()[0] or 0
+    cut = lines.select(*where, line_terms(F.col("line")).alias("_own"))
+    placed = cut.select(*where, "_own", F.posexplode("_own").alias("start", "first")).select(
+        *where, "start", "first",
+        F.get("_own", F.col("start") + 1).alias("second"),
+        F.slice("_own", F.col("start") + 1, F.lit(longest)).alias("_next"),
     )
     return (
         placed.join(wanted, ["first", "second"])
-        .groupBy("phrase", "_n", *where, (F.col("_p") - F.col("_j")).alias("start"))
-        .count()
-        .filter(F.col("count") == F.col("_n") - 1)
+        .filter(F.slice("_next", F.lit(1), F.size("_terms")) == F.col("_terms"))
         .select("phrase", *where, "start")
     )
