@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -58,6 +59,19 @@ def test_manifest(spark, monkeypatch, block_levels):
     assert not merkle_manifest.check_documents(empty).collect()
 
 
+def test_unchanged_documents_are_folded_too():
+    """A digest in the log is damaged for the test: no document's path leads to the root."""
+    leaves = [plain.sha(str(i)) for i in range(3)]
+    log = merkle_manifest.append_log(leaves, 1)
+    log[2] = plain.sha("damaged")
+    block = {
+        "tree": "a", "n": 3, "block": 0, "log": "".join(log), "ids": ["/0", "/1", "/2"], "above": None,
+        "subroot": log[-1], "manifest_root": log[-1],
+    }
+    for _, _, _, root, _, folded in merkle_manifest._folded(pa.RecordBatch.from_pylist([block])):
+        assert root == log[-1] == plain.sha("".join(leaves)) != folded
+
+
 def test_record_digest(spark):
     rows = spark.createDataFrame([(1, None, "é\n"), (2, "", None)], "a int, b string, c string")
     got = [r[0] for r in rows.orderBy("a").select(merkle_manifest.record_digest("a", "b", "c")).collect()]

@@ -242,6 +242,15 @@ def _topmost(tiers: list[DataFrame], above: DataFrame | None) -> DataFrame:
     return down
 
 
+def _folded(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """``(id, leaf, subroot, root, proof, folded_root)`` of every document of the blocks.
+    Each is folded along its own path, changed or not; ``root`` is that of the built tree."""
+    for row, k, leaf, path in _block_paths(batch):
+        found, has_id, doc_id = row["ids"][k].partition("/")
+        proof = digest("".join(siblings for _, siblings in path))
+        yield doc_id if has_id else None, leaf, row["subroot"], row["manifest_root"], proof, fold(found or leaf, path)
+
+
 def check_documents(leaves: DataFrame) -> DataFrame:
     """Builds the manifest of ``(source, doc_id, leaf, found)`` and checks ``found``, the
     digest that each document has now, against it.
@@ -265,21 +274,18 @@ def check_documents(leaves: DataFrame) -> DataFrame:
     sources = _ranked(named, "all", ["tree"]).select(
         F.col("all").alias("tree"), "n", "at", F.col("root").alias("node"), F.col("tree").alias("id")
     )
-    source_paths = _paths(_topmost(_tiers(sources, "source-tiers"), None)).select(F.col("_id").alias("_tree"), "_above")
+    source_tiers = _tiers(sources, "source-tiers")
+    source_paths = _paths(_topmost(source_tiers, None)).select(F.col("_id").alias("_tree"), "_above")
     lowest = _topmost(tiers, small_side(source_paths, materialize=True))
     whole = small_side(named.select(F.col("tree").alias("_tree"), F.col("root").alias("subroot")), materialize=True)
     lowest = lowest.join(whole, F.col("tree").eqNullSafe(F.col("_tree"))).drop("_tree", "root")
+    # The last tier over the sources is one block, whose root is that of the manifest.
+    lowest = lowest.crossJoin(F.broadcast(source_tiers[-1].select(F.col("root").alias("manifest_root"))))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "leaf", "subroot", "root", "proof", "folded_root"]
         for batch in batches:
-            rows, root, block = [], None, None
-            for row, k, leaf, path in _block_paths(batch):
-                found, has_id, doc_id = row["ids"][k].partition("/")
-                if row is not block:
-                    block, root = row, fold(leaf, path)
-                folded = fold(found, path) if found else root
-                rows.append((doc_id if has_id else None, leaf, row["subroot"], root, digest("".join(s for _, s in path)), folded))
+            rows = list(_folded(batch))
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=names)
 
