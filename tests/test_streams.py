@@ -128,6 +128,20 @@ def test_search_answers_each_request_once(spark, scratch):
     assert got == [(2, "a", 1.5), (2, "b", 2.0), (3, "c", 8.0)]
 
 
+def test_requests_of_a_batch_that_ask_the_same_share_their_scores(spark, scratch):
+    landing, index, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "index", "out", "ckpt"))
+    postings = [("live", "run", "a", 1.0), ("live", "fast", "a", 0.5), ("old", "run", "c", 4.0)]
+    request_stream.store_search_index(
+        spark.createDataFrame(postings, "index_key string, term string, doc string, value double"), index
+    )
+    asked = [(7, None, ["run", "fast"]), (5, "live", ["FAST,run"]), (6, "old", ["run"]), (8, None, None), (9, None, [","])]
+    _land(spark, [(i, T0, T0, "u", name, words) for i, name, words in asked], LOG_SCHEMA, landing, "s1", 1000)
+    _run(request_stream.start_search, spark.readStream.schema(LOG_SCHEMA).parquet(landing), index, out, ckpt)
+    got = sorted(tuple(r) for r in request_stream.answers(spark, out).collect())
+    assert got == [(5, "a", 1.5), (6, "c", 4.0), (7, "a", 1.5)]
+    assert spark.read.parquet(request_stream.scores_path(out)).count() == 2
+
+
 def test_standing_queries_report_each_match_once(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
     lines = spark.createDataFrame(
