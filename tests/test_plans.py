@@ -8,6 +8,7 @@ from compare import data_root
 from wordloom.operators.phrases import phrase_occurrences
 from wordloom.operators.search import search
 from wordloom.plans import documents, exports, files, requests
+from wordloom.sources import textfiles
 from wordloom.sources.stored_index import read_stored_index
 
 LAZY_JOBS = [
@@ -50,3 +51,12 @@ def test_phrases_are_found_where_the_lines_are(spark):
     found = phrase_occurrences(lines, phrases, ["doc"])
     assert sorted(map(tuple, found.collect())) == [("x", "a", 0), ("x", "a", 3), ("y", "a", 3)]
     assert "Exchange hashpartitioning" not in _plan(found)
+
+
+def test_written_lines_are_numbered_where_they_are_read(spark, scratch):
+    out = os.path.join(scratch, "lines")
+    counts = spark.createDataFrame([("b", "1", 2), ("a", "10", 1), ("a", "1", 3)], "term string, doc string, value bigint")
+    textfiles.write_matrix_text(spark, counts, out)
+    lines = textfiles.read_numbered_lines(spark, out)
+    assert sorted(map(tuple, lines.collect())) == [(1, "a#####1\t3"), (2, "a#####10\t1"), (3, "b#####1\t2")]
+    assert "SortMergeJoin" not in _plan(lines)

@@ -44,24 +44,22 @@ def checked_doc_name(doc: Column) -> Column:
     ).otherwise(doc)
 
 
-def matrix_lines(matrix: DataFrame) -> DataFrame:
-    """``(key, line)`` for a ``(term, doc, value)`` matrix."""
+def matrix_records(matrix: DataFrame) -> DataFrame:
+    """``(key, value)`` of the text records of a ``(term, doc, value)`` matrix."""
     value_type = dict(matrix.dtypes)["value"]
     doc = checked_doc_name(F.col("doc").cast("string"))
     key = F.concat(F.col("term"), F.lit(KEY_DELIMITER), doc)
-    return matrix.select(
-        key.alias("key"),
-        F.concat(key, F.lit(VALUE_SEPARATOR), _value_text(F.col("value"), value_type)).alias(
-            "line"
-        ),
-    )
+    return matrix.select(key.alias("key"), _value_text(F.col("value"), value_type).alias("value"))
 
 
 def write_matrix_text(spark: SparkSession, matrix: DataFrame, out: str) -> None:
     """Write ``(term, doc, value)`` as text records in byte order of
-    ``term#####doc``; refuses an existing folder."""
-    lines = matrix_lines(matrix)
-    lines.orderBy("key").select("line").write.mode("errorifexists").text(out)
+    ``term#####doc``; refuses an existing folder.
+
+    Lines are put together after sorting, so that no key is shuffled twice."""
+    records = matrix_records(matrix).orderBy("key")
+    line = F.concat("key", F.lit(VALUE_SEPARATOR), "value")
+    records.select(line.alias("line")).write.mode("errorifexists").text(out)
 
 
 def publish_matrix_text(spark: SparkSession, matrix: DataFrame, out: str) -> None:
@@ -96,7 +94,7 @@ def numbered(rows: DataFrame) -> DataFrame:
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("_part", "_first", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_start"))
     seq = (F.col("_start") + F.col("_id") - F.col("_first") + 1).cast("bigint")
-    return marked.join(starts, "_part").select(*rows.columns, seq.alias("seq"))
+    return marked.join(F.broadcast(starts), "_part").select(*rows.columns, seq.alias("seq"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -107,7 +105,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     small table with one row per split gives each split its starting position
     (a running total over splits in file and offset order); the lines then add
     their offset inside the split. Nothing but that per-split table is ordered
-    globally, so large files are numbered in parallel.
+    globally or sent to other tasks, so large files are numbered where they are read.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("file"),
@@ -125,7 +123,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         "first_rid",
         F.coalesce(F.sum("n").over(running), F.lit(0)).alias("start"),
     )
-    return raw.join(starts, ["file", "block"]).select(
+    return raw.join(F.broadcast(starts), ["file", "block"]).select(
         (F.col("start") + F.col("rid") - F.col("first_rid") + 1).cast("bigint").alias("seq"),
         "line",
     )
