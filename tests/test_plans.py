@@ -5,10 +5,12 @@ import os
 import pytest
 
 from compare import data_root
+from wordloom.operators.counting import doc_word_count
 from wordloom.operators.phrases import phrase_occurrences
 from wordloom.operators.search import search
+from wordloom.operators.tokenize import tokenize_text
 from wordloom.plans import documents, exports, files, requests
-from wordloom.sources import textfiles
+from wordloom.sources import corpus, textfiles
 from wordloom.sources.stored_index import read_stored_index
 
 LAZY_JOBS = [
@@ -60,3 +62,10 @@ def test_written_lines_are_numbered_where_they_are_read(spark, scratch):
     lines = textfiles.read_numbered_lines(spark, out)
     assert sorted(map(tuple, lines.collect())) == [(1, "a#####1\t3"), (2, "a#####10\t1"), (3, "b#####1\t2")]
     assert "SortMergeJoin" not in _plan(lines)
+
+
+def test_terms_are_counted_where_texts_are_gathered(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (1, "a"), (None, "c")], "doc_id bigint, text string")
+    counts = doc_word_count(tokenize_text(corpus.gathered(docs, "doc_id")))
+    assert _plan(counts).count("Exchange") == 1
+    assert {tuple(r) for r in counts.collect()} == {("a", 1, 3), ("b", 1, 1), ("c", None, 1)}
