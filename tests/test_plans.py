@@ -69,3 +69,12 @@ def test_terms_are_counted_where_texts_are_gathered(spark):
     counts = doc_word_count(tokenize_text(corpus.gathered(docs, "doc_id")))
     assert _plan(counts).count("Exchange") == 1
     assert {tuple(r) for r in counts.collect()} == {("a", 1, 3), ("b", 1, 1), ("c", None, 1)}
+
+
+def test_partitions_for_counting_follow_the_text(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "PARTITION_BYTES", 10)
+    lines = spark.createDataFrame([(1, 8 * i, "to be to") for i in range(50)] + [(2, 0, "be")], "file_id bigint, byte_offset bigint, line string")
+    entries = spark.createDataFrame([(1, "a"), (2, "a")], "file_id bigint, doc string")
+    counts = files.counts_by(entries, lines, ["doc"])
+    assert {tuple(r) for r in counts.collect()} == {("to", "a", 100), ("be", "a", 51)}
+    assert counts.rdd.getNumPartitions() == 41

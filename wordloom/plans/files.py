@@ -44,12 +44,10 @@ def listing_counts(
 ) -> DataFrame:
     """Term counts ``(term, doc, tf)`` of the documents of a folder listing.
 
-    Lines of other files are dropped first. The rest are tokenized where they were
-    read and counted per file with map-side combining, so only partial counts are
-    shuffled, never line text. Document names are attached to those per-file counts
-    (one row per term and file); files sharing a base name are then summed into one
-    document. ``file_lines`` may pass in
-    the result of :func:`corpus.listing_file_lines` when a job already has it.
+    Lines of other files are dropped first. The rest are gathered in pieces of files and
+    counted there (see :func:`counts_by`). Files sharing a base name are then summed into
+    one document. ``file_lines`` may pass in the result of
+    :func:`corpus.listing_file_lines` when a job already has it.
     """
     entries = corpus.listing_entries(files, folders).select("file_id", "doc")
     return counts_by(entries, lines, ["doc"], file_lines)
@@ -59,15 +57,22 @@ def counts_by(
     entries: DataFrame, lines: DataFrame, keys: list[str], file_lines: DataFrame | None = None
 ) -> DataFrame:
     """``(term, *keys, tf)``: term counts of the files in ``entries``, added up by
-    columns of that table."""
+    columns of that table.
+
+    Both steps run in as many partitions as the text needs, so what a task holds doesn't
+    grow with the corpus. A long file is counted in several pieces.
+    """
     entries = small_side(entries)
     if file_lines is None:
         file_lines = corpus.listing_file_lines(corpus.lines_of(lines, entries))
-    per_file = counting.doc_word_count(
-        tokenize_lines(file_lines, doc_col="file_id")
-    ).withColumnRenamed("doc", "file_id")
+    parts = corpus.text_partitions(lines, "line")
+    piece = F.struct("file_id", F.floor(F.col("byte_offset") / corpus.PARTITION_BYTES).alias("piece"))
+    pieces = file_lines.select(piece.alias("place"), "line").repartition(parts, "place")
+    per_piece = counting.doc_word_count(tokenize_lines(pieces, doc_col="place"))
     return (
-        per_file.join(entries, "file_id")
+        per_piece.select("term", "tf", F.col("doc.file_id").alias("file_id"))
+        .join(entries, "file_id")
+        .repartition(parts, "term", *keys)
         .groupBy("term", *keys)
         .agg(F.sum("tf").cast("bigint").alias("tf"))
     )
