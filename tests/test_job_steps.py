@@ -90,3 +90,9 @@ def test_build_index_job_reuses_weights_and_refuses_existing_index(spark, folder
     )
     assert again == first
     assert sorted(os.listdir(weights)) == stamp
+
+
+def test_delivered_files_replace_those_of_the_same_name(spark, scratch):
+    rows = [(1, "/c/main", "a", False), (2, "/c/extra", "a", False), (3, "/c/main", "b", False), (4, "/c/updates", "a", False), (5, "/c/updates", "d", False)]
+    spark.createDataFrame(rows, "file_id bigint, input_root string, rel_path string, is_dir boolean").write.parquet(f"{scratch}/corpus_files.parquet")
+    assert sorted(map(tuple, jobs.effective_entries(spark, scratch).collect())) == [(3, "b"), (4, "a"), (5, "d")]
