@@ -78,3 +78,21 @@ def test_partitions_for_counting_follow_the_text(spark, monkeypatch):
     counts = files.counts_by(entries, lines, ["doc"])
     assert {tuple(r) for r in counts.collect()} == {("to", "a", 100), ("be", "a", 51)}
     assert counts.rdd.getNumPartitions() == 41
+
+
+def test_exported_counts_are_sorted_in_parts_that_follow_the_text(spark, scratch, monkeypatch):
+    monkeypatch.setattr(corpus, "PARTITION_BYTES", 10)
+    rows = [(i, f"to be w{i}") for i in range(50)] + [(7, "to"), (None, "be"), (60, None), (61, "")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    out = os.path.join(scratch, "counts")
+    found = {r.seq: r.line for r in documents.weights_export(spark, scratch, out).collect()}
+    lines = {f"{term}#####{i}": 1 for i in range(50) for term in ("to", "be", f"w{i}")}
+    lines["to#####7"] = 2
+    assert [found[seq] for seq in sorted(found) if found[seq]] == [f"{key}\t{lines[key]}" for key in sorted(lines)]
+    assert sorted(found) == list(range(1, len(lines) + 2))
+    assert len([f for f in os.listdir(out) if f.startswith("part-")]) > 30
+
+
+def test_no_documents_export_no_counts(spark, scratch):
+    spark.createDataFrame([], "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    assert documents.weights_export(spark, scratch).collect() == []

weights_export: count and sort terms in parts sized by the text

Symptom: weights_export spilled to disk when documents filled few, large input splits: each task held the term counts of a whole split, and sorted as large a share of the lines as the session's shuffle partitions left it.
Evidence: With 6 cores and a 1.8 GB heap, 0.1 GB of documents spilled 505 MB while counting and sorting. With enough memory, a task held up to 352 MB on 0.5 GB of documents.
Fix: Gather the texts by document in one partition for each 8 MB of text, count them there, and sort the lines in as many key ranges. The counts are no longer shuffled between counting and sorting.
Effect: at 1 GB of input CPU 1780 -> 1929 s, shuffle 4.17 -> 3.41 GB, spill 1.32 -> 0.00 GB, read 7.41 -> 8.38 GB, longest task 80 -> 7 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 8423 -> 8376 s, shuffle 24.14 -> 21.07 GB, spill 7.87 -> 0.00 GB, read 46.73 -> 52.60 GB, longest task 96 -> 9 s, peak JVM execution memory of a task 839 -> 285 MB; with hot keys, at 1 GB of input CPU 431 -> 412 s, shuffle 1.15 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.77 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -30,8 +30,13 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.spread(corpus.read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
-def _counts(spark: SparkSession, folder: str) -> DataFrame:
-    return counting.doc_word_count(tokenize_text(_docs(spark, folder)))
+def _counts(spark: SparkSession, folder: str, parts: int | None = None) -> DataFrame:
+    """The counts of all terms; with ``parts``, texts are gathered by document in that
+    many partitions first, so that their counts are complete where they are made."""
+    docs = _docs(spark, folder)
+    if parts:
+        docs = docs.repartition(parts, "doc_id")
+    return counting.doc_word_count(tokenize_text(docs))
 
 
 def _gathered_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,12 +226,16 @@ def search_real_idf_stored(
 
 def weights_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the term counts as ``term#####doc<TAB>tf`` text in byte order of
-    the packed key; returns the written lines read back as ``(seq, line)``."""
+    the packed key; returns the written lines read back as ``(seq, line)``.
+
+    Terms are counted and sorted in as many partitions as the texts need, so what a
+    task holds doesn't grow with the corpus."""
     out = out or new_work_dir(spark, "counts-export")
-    counts = _counts(spark, folder).select(
+    parts = corpus.text_partitions(corpus.read_table(spark, folder, "documents"), "text")
+    counts = _counts(spark, folder, parts).select(
         "term", F.col("doc").cast("string").alias("doc"), F.col("tf").alias("value")
     )
-    textfiles.write_matrix_text(spark, counts, out)
+    textfiles.write_matrix_text(spark, counts, out, parts)
     return textfiles.read_numbered_lines(spark, out)
 
 

@@ -52,12 +52,20 @@ def matrix_records(matrix: DataFrame) -> DataFrame:
     return matrix.select(key.alias("key"), _value_text(F.col("value"), value_type).alias("value"))
 
 
-def write_matrix_text(spark: SparkSession, matrix: DataFrame, out: str) -> None:
+def write_matrix_text(
+    spark: SparkSession, matrix: DataFrame, out: str, parts: int | None = None
+) -> None:
     """Write ``(term, doc, value)`` as text records in byte order of
     ``term#####doc``; refuses an existing folder.
 
-    Lines are put together after sorting, so that no key is shuffled twice."""
-    records = matrix_records(matrix).orderBy("key")
+    Lines are put together after sorting, so that no key is shuffled twice. ``parts``
+    sets how many ranges of keys are sorted, each into its own file; by default the
+    session's settings do."""
+    records = matrix_records(matrix)
+    if parts:
+        records = records.repartitionByRange(parts, "key").sortWithinPartitions("key")
+    else:
+        records = records.orderBy("key")
     line = F.concat("key", F.lit(VALUE_SEPARATOR), "value")
     records.select(line.alias("line")).write.mode("errorifexists").text(out)
 
